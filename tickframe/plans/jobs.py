@@ -12,17 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.constants import (
-    BAR_COLUMNS, FEATURE_COLUMNS, KEY, LABELED_COLUMNS, PRICE_VOLUME_COLUMNS, TARGET, TIME,
-)
-from tickframe.functions.numeric import is_finite
+from tickframe.constants import BAR_COLUMNS, KEY, PRICE_VOLUME_COLUMNS, TARGET, TIME
 from tickframe.operators import gates, indicators, metrics, profile, splits
 from tickframe.plans import dataset as ds
-from tickframe.plans import reports
-from tickframe.plans.features import annotated_features, build_features as features_of
+from tickframe.plans import ingest, reports
+from tickframe.plans.features import build_features as features_of
 from tickframe.plans.labels import build_labels as labels_of, with_raw_label
 from tickframe.plans.workspace import Workspace
-from tickframe.sources.tables import read_table
+from tickframe.sources import bar_files
+from tickframe.sources.tables import read_table, read_versioned, write_new_version
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,3 +378,92 @@ def best_checkpoints(spark, tables_dir, k: int = 3):
 def test_split_metrics(spark, tables_dir):
     """Held-out error and direction accuracy of each run's final scored checkpoint."""
     return metrics.test_split_metrics(_scores(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _file_drop(spark, tables_dir):
+    return read_table(spark, tables_dir, "price_files"), read_table(spark, tables_dir, "exchanges")
+
+
+def parse_bar_lines(spark, tables_dir):
+    """Every non-blank data line of the readable price files, typed (unparseable -> NULL)."""
+    files, venues = _file_drop(spark, tables_dir)
+    return bar_files.parsed_lines(ingest.parsed(files, venues))
+
+
+def classify_bar_files(spark, tables_dir):
+    """Ingest status (kept, duplicate, invalid, short) and complete rows of each file."""
+    return ingest.file_statuses(*_file_drop(spark, tables_dir))
+
+
+def _ingest(spark, tables_dir, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    files, venues = _file_drop(spark, tables_dir)
+    statuses = ws.write(ingest.file_statuses(files, venues), "files")
+    ingest.require_kept(statuses)
+    bars = ws.write(ingest.ingest_bars(files, venues, statuses), "bars")
+    return statuses, bars
+
+
+def ingest_bar_files(spark, tables_dir):
+    """The clean bar table of a file drop, written with its per-file status table."""
+    ws = Workspace(spark, tables_dir, "ingest_bar_files")
+    statuses, bars = _ingest(spark, tables_dir, ws)
+    ws.write(bar_files.audit(statuses, bars), "audit")
+    return bars
+
+
+def ingest_audit(spark, tables_dir):
+    """Files scanned, skipped and short; tickers, rows and date range of the bar table."""
+    ws = Workspace(spark, tables_dir, "ingest_audit")
+    statuses, bars = _ingest(spark, tables_dir, ws)
+    return bar_files.audit(statuses, bars)
+
+
+def upsert_files_into_bars(spark, tables_dir):
+    """Merges the bars of a file drop into the stored panel; file values win."""
+    ws = Workspace(spark, tables_dir, "upsert_files_into_bars")
+    _, new = _ingest(spark, tables_dir, ws)
+    panel_root = ws.path("panel")
+    stored = read_versioned(spark, panel_root)
+    stored = stored if stored is not None else _bars(spark, tables_dir)
+    write_new_version(ingest.merge_bars(stored, new), panel_root)
+    return read_versioned(spark, panel_root)
+
+
+def run_data_stages(spark, tables_dir):
+    """Ingest, features, labels and dataset in order, each written before the next reads it.
+
+    A stage whose table already committed on this input is not rerun, so a
+    restart after a stop only runs the unfinished stages.
+    """
+    ws = Workspace(spark, tables_dir, "run_data_stages")
+    files, venues = _file_drop(spark, tables_dir)
+    if not ws.done("bars"):
+        statuses = ws.write(ingest.file_statuses(files, venues), "files")
+        ingest.require_kept(statuses)
+        ws.write(ingest.ingest_bars(files, venues, statuses), "bars")
+    bars = spark.read.parquet(ws.path("bars"))
+    features = ws.write_once(lambda: features_of(bars), "features")
+
+    def labeled_table():
+        return labels_of(features)
+    labeled = ws.write_once(labeled_table, "labeled")
+    reports.assert_no_violations(reports.invariant_violations(labeled))
+    samples = ws.write_once(lambda: ds.build_dataset(labeled), "samples", ["split"])
+    checks = reports.sample_violations(samples).first()
+    if any(checks[c] for c in checks.asDict()):
+        raise reports.InvariantError(f"sample checks failed: {checks.asDict()}")
+    parts = []
+    for no, (name, table) in enumerate(
+            [("bars", bars), ("features", features), ("labeled", labeled), ("samples", samples)], 1):
+        parts.append(table.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(KEY).alias("tickers"),
+            F.min(TIME).alias("min_date"), F.max(TIME).alias("max_date"),
+        ).select(F.lit(name).alias("stage"), F.lit(no).alias("stage_no"), "rows", "tickers",
+                 "min_date", "max_date"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
