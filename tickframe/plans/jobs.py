@@ -20,7 +20,8 @@ from tickframe.plans.features import build_features as features_of
 from tickframe.plans.labels import build_labels as labels_of, with_raw_label
 from tickframe.plans.workspace import Workspace
 from tickframe.sources import bar_files
-from tickframe.sources.tables import read_table, read_versioned, write_new_version
+from tickframe.sources.tables import read_table, read_versioned, table_path, write_new_version
+from tickframe.streaming.feed import FeedJobs, merge_feed_into_bars
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,3 +468,48 @@ def run_data_stages(spark, tables_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- feed streams
+
+
+def _feed_jobs(spark, tables_dir, job):
+    ws = Workspace(spark, tables_dir, job)
+    return FeedJobs(spark, table_path(tables_dir, "bar_feed"), ws.root), ws
+
+
+def stream_feed_dedupe(spark, tables_dir):
+    """Streams the feed into a table holding each message exactly once."""
+    return _feed_jobs(spark, tables_dir, "stream_feed_dedupe")[0].dedupe()
+
+
+def stream_feed_quarantine(spark, tables_dir):
+    """Streams the feed, routing messages that break a rule to a quarantine table."""
+    bad, _valid = _feed_jobs(spark, tables_dir, "stream_feed_quarantine")[0].quarantine()
+    return bad
+
+
+def stream_late_messages(spark, tables_dir):
+    """Streams the feed, keeping messages received more than an hour after their event."""
+    return _feed_jobs(spark, tables_dir, "stream_late_messages")[0].late()
+
+
+def stream_feed_counts(spark, tables_dir):
+    """Streams message counts per ticker and UTC hour of event time."""
+    return _feed_jobs(spark, tables_dir, "stream_feed_counts")[0].hourly_counts()
+
+
+def stream_feed_bars(spark, tables_dir):
+    """Streams the feed into a table of each ticker's final bar per trading day."""
+    return _feed_jobs(spark, tables_dir, "stream_feed_bars")[0].final_bars()
+
+
+def upsert_feed_into_bars(spark, tables_dir):
+    """Merges each day's final valid feed bar into the stored bar panel."""
+    jobs_, ws = _feed_jobs(spark, tables_dir, "upsert_feed_into_bars")
+    final = jobs_.final_bars()
+    panel_root = ws.path("panel")
+    stored = read_versioned(spark, panel_root)
+    stored = stored if stored is not None else _bars(spark, tables_dir)
+    write_new_version(merge_feed_into_bars(stored, final), panel_root)
+    return read_versioned(spark, panel_root)

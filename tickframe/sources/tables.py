@@ -69,6 +69,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True once a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
