@@ -114,7 +114,7 @@ def test_repeated_date_keeps_later_line(drop):
 
 
 def test_parsed_lines_keep_nulls(drop):
-    lines = bar_files.parsed_lines(ingest.parsed(*drop)).where("path = 'nasdaq/csv/DDD.csv'")
+    lines = ingest.parsed_lines(*drop).where("path = 'nasdaq/csv/DDD.csv'")
     rows_ = {r["line_no"]: r for r in lines.collect()}
     assert len(rows_) == 103
     assert rows_[12]["date"] is None       # 2001-13-45 on data line 11

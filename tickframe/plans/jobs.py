@@ -390,8 +390,7 @@ def _file_drop(spark, tables_dir):
 
 def parse_bar_lines(spark, tables_dir):
     """Every non-blank data line of the readable price files, typed (unparseable -> NULL)."""
-    files, venues = _file_drop(spark, tables_dir)
-    return bar_files.parsed_lines(ingest.parsed(files, venues))
+    return ingest.parsed_lines(*_file_drop(spark, tables_dir))
 
 
 def classify_bar_files(spark, tables_dir):
