@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.constants import BAR_COLUMNS, KEY, PRICE_VOLUME_COLUMNS, TARGET, TIME
-from tickframe.operators import gates, indicators, metrics, profile, splits
+from tickframe.operators import forecast, gates, indicators, metrics, profile, splits
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
 from tickframe.plans.features import build_features as features_of
@@ -512,3 +512,30 @@ def upsert_feed_into_bars(spark, tables_dir):
     stored = stored if stored is not None else _bars(spark, tables_dir)
     write_new_version(merge_feed_into_bars(stored, final), panel_root)
     return read_versioned(spark, panel_root)
+
+
+# ---------------------------------------------------------------- forecasting
+
+
+def fit_forecaster(spark, tables_dir):
+    """Ridge forecaster fitted on the train split; clamped val and test forecasts.
+
+    The fitted model is saved beside the job's tables.
+    """
+    stages = PanelStages(spark, tables_dir, "fit_forecaster")
+    samples = stages.samples()
+    model, _ = forecast.fit_forecaster(samples)
+    model.write().overwrite().save(stages.ws.path("model"))
+    return forecast.forecast(model, samples)
+
+
+def score_sequences(spark, tables_dir, hidden: int = 32, layers: int = 2, seed: int = 0):
+    """Stacked-LSTM forecasts for every lookback sample.
+
+    Scores with the given architecture and a seeded initial weight set; pass
+    trained weights to :func:`tickframe.operators.forecast.score_sequences` to
+    score a trained model.
+    """
+    samples = PanelStages(spark, tables_dir, "score_sequences").samples()
+    weights = forecast.init_lstm_weights(30, hidden, layers, seed)
+    return forecast.score_sequences(samples, weights)
