@@ -21,9 +21,16 @@ def filter_since(df: DataFrame, min_date: str = MIN_DATE, time: str = TIME) -> D
     return df.where(F.col(time) >= F.lit(min_date).cast("date"))
 
 
-def keep_min_rows(df: DataFrame, n: int, key: str = KEY) -> DataFrame:
-    """Keeps whole series holding at least ``n`` rows."""
-    size = F.count(F.lit(1)).over(Window.partitionBy(key))
+def keep_min_rows(df: DataFrame, n: int, key: str = KEY, time: str | None = None) -> DataFrame:
+    """Keeps whole series holding at least ``n`` rows.
+
+    With ``time`` the count runs over the series in time order, so it shares
+    the sort of the time-ordered windows that usually follow.
+    """
+    w = Window.partitionBy(key)
+    if time:
+        w = w.orderBy(time).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.count(F.lit(1)).over(w)
     return df.withColumn("_series_rows", size).where(F.col("_series_rows") >= n).drop("_series_rows")
 
 

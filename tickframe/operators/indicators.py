@@ -11,8 +11,10 @@ Conventions shared by every indicator:
 Rolling values are ``agg(x).over(last n rows)`` guarded by ``count(x) == n``
 so that a frame holding a missing input yields NULL instead of an average of
 fewer values. All window expressions share one ``partitionBy(ticker)`` so the
-whole indicator set costs one shuffle; the recursive ones use the blocked scan
-of :mod:`tickframe.operators.recurrence`.
+whole indicator set costs one shuffle; :func:`add_indicators` groups them into
+as few window passes as their dependencies allow and orders every pass by
+(ticker, date) so one sort serves them. The recursive ones use the blocked
+scan of :mod:`tickframe.operators.recurrence`.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickframe.constants import EPS, INDICATOR_COLUMNS, KEY, LABEL_CLIP, TARGET, TIME
 from tickframe.functions.numeric import clip, finite_or_null, ratio
-from tickframe.operators.recurrence import Recurrence, add_recurrences
+from tickframe.operators.recurrence import Recurrence, add_recurrences, block_length, with_blocks
 
 RN, C, H, L_, V, C1 = "_rn", "_c", "_h", "_l", "_v", "_c1"
 _HELPERS = [RN, C, H, L_, V, C1]
@@ -274,18 +276,9 @@ def clipped_label(df: DataFrame, out: str = TARGET, clip_at: float = LABEL_CLIP,
 
 # ---------------------------------------------------------------- assembly
 
-_RECURSIVE = {"ema_12", "ema_26", "macd", "macd_signal", "rsi_14", "atr_14"}
 
-
-def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
-                   key: str = KEY, time: str = TIME, keep_helpers: bool = False) -> DataFrame:
-    """Adds the named indicators (default: all 24) as double columns.
-
-    Shared inputs are computed once, and every window uses the same
-    ``partitionBy(key)`` so the set costs one exchange.
-    """
-    want = list(columns)
-    need = set(want)
+def _closure(columns: Iterable[str]) -> set[str]:
+    need = set(columns)
     if "macd_signal" in need:
         need |= {"macd"}
     if "macd" in need:
@@ -294,33 +287,128 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
         need |= {"log_return"}
     if "stoch_d" in need:
         need |= {"stoch_k"}
+    return need
+
 
-    df = with_series_helpers(df, key, time)
+def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
+                   key: str = KEY, time: str = TIME, keep_helpers: bool = False) -> DataFrame:
+    """Adds the named indicators (default: all 24) as double columns.
+
+    Expressions are grouped into as few window passes as their dependencies
+    allow, all over ``partitionBy(key).orderBy(time)``: one pass of frames on
+    the bar values, one of frames on derived values (stochastic %D,
+    volatilities, money flow, running sums), then the recurrence passes. The
+    set costs one exchange.
+    """
+    want = list(columns)
+    need = _closure(want)
+    df_in_columns = set(df.columns)
+    w = _series(key, time)
+    c, h, lo, v, r = F.col(C), F.col(H), F.col(L_), F.col(V), F.col(RN)
+
+    df = df.withColumns({C: finite_or_null("close"), H: finite_or_null("high"),
+                         L_: finite_or_null("low"), V: finite_or_null("volume")})
+
+    # Pass 1: row number, lags and frames over the bar values.
+    p1 = {RN: F.row_number().over(w), C1: F.lag(c).over(w)}
+    if "roc" in need:
+        p1["_c10"] = F.lag(c, 10).over(w)
+    if "mfi" in need:
+        p1["_h1"], p1["_l1"] = F.lag(h).over(w), F.lag(lo).over(w)
+    if "volume_delta" in need:
+        p1["_v1"] = F.lag(v).over(w)
     for n in (20, 50):
         if f"sma_{n}" in need:
-            df = sma(df, n, key=key, time=time)
-    if need & {"stoch_k", "stoch_d"}:
-        df = stochastic(df, key=key, time=time)
+            p1[f"sma_{n}"] = _guarded(F.avg(c), c, _last(key, time, n), n)
+    if need & {"bollinger_h", "bollinger_l", "bollinger_w"}:
+        w20 = _last(key, time, 20)
+        p1["_bb_m"] = _guarded(F.avg(c), c, w20, 20)
+        p1["_bb_s"] = _guarded(F.stddev_pop(c), c, w20, 20)
+    if "stoch_k" in need:
+        w14 = _last(key, time, 14)
+        p1["_st_ok"] = (F.count(h).over(w14) == 14) & (F.count(lo).over(w14) == 14)
+        p1["_st_lo"], p1["_st_hi"] = F.min(lo).over(w14), F.max(h).over(w14)
+    if "volume_z" in need:
+        w20 = _last(key, time, 20)
+        p1["_vz_m"] = _guarded(F.avg(v), v, w20, 20)
+        p1["_vz_s"] = _guarded(F.stddev_samp(v), v, w20, 20)
+    df = df.withColumns(p1)
+    c1 = F.col(C1)
+
+    # Row-level values from pass 1.
+    p2 = {}
+    if "stoch_k" in need:
+        lo14, hi14 = F.col("_st_lo"), F.col("_st_hi")
+        p2["stoch_k"] = F.when(F.col("_st_ok") & c.isNotNull(),
+                               F.lit(100.0) * ratio(c - lo14, hi14 - lo14))
     if "roc" in need:
-        df = rate_of_change(df, key=key, time=time)
+        back = F.col("_c10")
+        p2["roc"] = finite_or_null(F.lit(100.0) * ratio(c - back, back))
     if need & {"bollinger_h", "bollinger_l", "bollinger_w"}:
-        df = bollinger_bands(df, key=key, time=time)
+        m, sd = F.col("_bb_m"), F.col("_bb_s")
+        upper, lower = finite_or_null(m + 2 * sd), finite_or_null(m - 2 * sd)
+        p2["bollinger_h"], p2["bollinger_l"] = upper, lower
+        p2["bollinger_w"] = finite_or_null(F.lit(100.0) * ratio(upper - lower, m))
+    if need & {"return_1d", "log_return"}:
+        q = ratio(c + F.lit(EPS), c1 + F.lit(EPS))
+        p2["return_1d"] = F.when(r >= 2, finite_or_null(ratio(c, c1) - F.lit(1.0)))
+        p2["log_return"] = F.when((r >= 2) & (q > 0), finite_or_null(F.ln(q)))
+    if "price_range_pct" in need:
+        p2["price_range_pct"] = ratio(h - lo, c + F.lit(EPS))
+    if "volume_delta" in need:
+        p2["volume_delta"] = finite_or_null(v - F.col("_v1"))
+    if "volume_z" in need:
+        p2["volume_z"] = finite_or_null((v - F.col("_vz_m")) / (F.col("_vz_s") + F.lit(EPS)))
     if "obv" in need:
-        df = on_balance_volume(df, key=key, time=time)
-    if "mfi" in need:
-        df = money_flow_index(df, key=key, time=time)
+        p2["_obv_x"] = F.when(r == 1, v).when(c < c1, -v).otherwise(v)
+        p2["_obv_bad"] = (v.isNull() | ((r > 1) & (c.isNull() | c1.isNull()))).cast("int")
     if "vpt" in need:
-        df = volume_price_trend(df, key=key, time=time)
-    if need & {"return_1d", "log_return"}:
-        df = log_returns(df)
+        term = finite_or_null(v * (ratio(c, c1) - F.lit(1.0)))
+        p2["_vpt_x"] = term
+        p2["_vpt_bad"] = ((r >= 2) & term.isNull()).cast("int")
+    if "mfi" in need:
+        tp = (h + lo + c) / F.lit(3.0)
+        tp1 = (F.col("_h1") + F.col("_l1") + c1) / F.lit(3.0)
+        flow = tp * v
+        p2["_mf_pos"] = F.when(tp > tp1, flow).otherwise(F.lit(0.0))
+        p2["_mf_neg"] = F.when(tp < tp1, flow).otherwise(F.lit(0.0))
+        p2["_mf_ok"] = (tp.isNotNull() & v.isNotNull() & ((r == 1) | tp1.isNotNull())).cast("int")
+    if "atr_14" in need:
+        p2["_tr"] = true_range()
+    if p2:
+        df = df.withColumns(p2)
+
+    # Pass 2: frames over derived values.
+    p3 = {}
+    running = _running(key, time)
+    if "stoch_d" in need:
+        k = F.col("stoch_k")
+        p3["stoch_d"] = _guarded(F.avg(k), k, _last(key, time, 3), 3)
     for n in (5, 20):
         if f"volatility_{n}" in need:
-            df = volatility(df, n, key=key, time=time)
-    if "price_range_pct" in need:
-        df = price_range_pct(df)
-    if need & {"volume_delta", "volume_z"}:
-        df = volume_change(df, key=key, time=time)
+            lr = F.col("log_return")
+            p3[f"volatility_{n}"] = _guarded(F.stddev_samp(lr), lr, _last(key, time, n), n)
+    if "obv" in need:
+        p3["obv"] = F.when(F.max("_obv_bad").over(running) == 0,
+                           finite_or_null(F.sum("_obv_x").over(running)))
+    if "vpt" in need:
+        p3["vpt"] = F.when((r >= 2) & (F.max("_vpt_bad").over(running) == 0),
+                           finite_or_null(F.sum("_vpt_x").over(running)))
+    if "mfi" in need:
+        w14 = _last(key, time, 14)
+        pos, neg = F.sum("_mf_pos").over(w14), F.sum("_mf_neg").over(w14)
+        p3["mfi"] = finite_or_null(
+            F.when(F.sum("_mf_ok").over(w14) < 14, None)
+            .when((pos + neg) == 0, None)
+            .when(neg == 0, F.lit(100.0))
+            .otherwise(F.lit(100.0) * pos / (pos + neg)))
+    if "atr_14" in need:
+        tr = F.col("_tr")
+        p3["_atr_seed"] = _guarded(F.avg(tr), tr, _last(key, time, 14), 14)
+    if p3:
+        df = df.withColumns(p3)
 
+    # Recurrence passes.
     specs: list[Recurrence] = []
     if "ema_12" in need:
         specs.append(ema_spec(12))
@@ -329,16 +417,23 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
     if "rsi_14" in need:
         specs.extend(rsi_specs(14))
     if "atr_14" in need:
-        specs.append(atr_spec(14, key, time))
+        specs.append(Recurrence(out="atr_14", x=F.col("_tr"), alpha=1.0 / 14, seed_row=14,
+                                seed=F.col("_atr_seed"), show_from=14))
+    signal = [macd_signal_spec()] if "macd_signal" in need else []
     if specs:
-        df = add_recurrences(df, specs, key, RN)
-    if "rsi_14" in need:
-        df = rsi_from_smoothed(df)
-    if "macd" in need:
-        df = macd(df)
-    if "macd_signal" in need:
-        df = add_recurrences(df, [macd_signal_spec()], key, RN)
-
-    extra = [c for c in need if c not in want and c in INDICATOR_COLUMNS]
-    df = df.drop(*extra)
+        # One block layout for both recurrence rounds, so they share one sort.
+        block_len = block_length([s.alpha for s in specs + signal])
+        df = with_blocks(df, RN, block_len)
+        df = add_recurrences(df, specs, key, RN, time, block_len)
+        if "rsi_14" in need:
+            df = rsi_from_smoothed(df)
+        if "macd" in need:
+            df = macd(df)
+        if signal:
+            df = add_recurrences(df, signal, key, RN, time, block_len)
+
+    scratch = [x for x in df.columns if x.startswith("_") and x not in _HELPERS
+               and x not in df_in_columns]
+    extra = [x for x in need if x not in want and x in INDICATOR_COLUMNS]
+    df = df.drop(*scratch, *extra)
     return df if keep_helpers else drop_series_helpers(df)

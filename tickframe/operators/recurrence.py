@@ -66,25 +66,43 @@ def block_length(alphas: list[float]) -> int:
     return int(max(8, min(4096, math.floor(_BLOCK_LOG_RANGE / worst))))
 
 
+BLOCK, OFFSET = "_rec_block", "_rec_offset"
+
+
+def with_blocks(df: DataFrame, rn: str, block_len: int) -> DataFrame:
+    """Adds the block number and the offset in the block of each row."""
+    r = F.col(rn)
+    return df.withColumns({BLOCK: F.floor((r - 1) / block_len),
+                           OFFSET: ((r - 1) % block_len).cast("int")})
+
+
 def add_recurrences(
-    df: DataFrame, specs: list[Recurrence], key: str, rn: str
+    df: DataFrame, specs: list[Recurrence], key: str, rn: str, time: str | None = None,
+    block_len: int | None = None,
 ) -> DataFrame:
-    """Adds one column per spec; ``rn`` is the 1-based row number within ``key``."""
+    """Adds one column per spec; ``rn`` is the 1-based row number within ``key``.
+
+    ``time`` (when given) orders the rows. When ``block_len`` is given the
+    caller has already added the block columns with :func:`with_blocks`, so
+    several calls share them. Every window here orders by (block, time),
+    which is the time order, so a single sort serves all of them.
+    """
     if not specs:
         return df
-    L = block_length([s.alpha for s in specs])
-    blk, off = "_rec_block", "_rec_offset"
-    by_key = Window.partitionBy(key).orderBy(rn)
-    by_block = Window.partitionBy(key, blk).orderBy(rn)
-    whole_block = Window.partitionBy(key, blk)
+    own_blocks = block_len is None
+    L = block_length([s.alpha for s in specs]) if own_blocks else block_len
+    blk, off = BLOCK, OFFSET
+    order = [blk, time or rn]
+    by_key = Window.partitionBy(key).orderBy(*order)
+    # Sorted by (key, block, time) like by_key, so Spark keeps one sort order.
+    by_block = Window.partitionBy(key, blk).orderBy(order[1])
+    whole_block = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = by_key.rowsBetween(Window.unboundedPreceding, 0)
     in_block = by_block.rowsBetween(Window.unboundedPreceding, 0)
 
     r = F.col(rn)
-    df = df.withColumns({
-        blk: F.floor((r - 1) / L),
-        off: ((r - 1) % L).cast("int"),
-    })
+    if own_blocks:
+        df = with_blocks(df, rn, L)
     u = F.col(off)
 
     # Per spec: the unrolled input y and the block-weighted running sum.
@@ -138,7 +156,7 @@ def add_recurrences(
         outputs[s.out] = F.when(
             (r >= s.show_from) & (F.col(f"_{s.out}_poison") == 0) & is_finite(value), value)
     df = df.withColumns(outputs)
-    helpers = [blk, off] + [
+    helpers = ([blk, off] if own_blocks else []) + [
         f"_{s.out}_{part}" for s in specs
         for part in ("bad", "y", "acc", "end", "carry0", "poison", "carry")
     ]

@@ -32,7 +32,7 @@ def annotated_features(bars: DataFrame, min_date: str = MIN_DATE,
     """Bars since ``min_date`` of long enough tickers with all 24 indicators (double)
     and ``_complete``: whether the row holds no missing or non-finite value."""
     df = filter_since(bars.select(*BAR_COLUMNS), min_date)
-    df = keep_min_rows(df, min_history)
+    df = keep_min_rows(df, min_history, time=TIME)
     df = add_indicators(df)
     complete = all_finite(FLOAT_COLUMNS) & F.col(KEY).isNotNull() & F.col(TIME).isNotNull() \
         & F.col("exchange").isNotNull()
