@@ -126,3 +126,27 @@ def test_funnel_is_consistent(spark):
     for r in funnel:
         assert by.get(r["step"], 0) == r["tickers_in"] - r["tickers_out"]
     assert by.get("kept", 0) == funnel[-1]["tickers_out"]
+
+
+@pytest.mark.parametrize("max_gather", [50, 100_000])
+def test_exact_quantiles_match_numpy(spark, max_gather):
+    rng = np.random.default_rng(11)
+    a = rng.normal(size=3000)
+    b = np.round(rng.exponential(size=3000), 1)  # many ties
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
+    got = scaler.exact_quantiles(df, ["a", "b"], max_gather=max_gather)
+    for col, vals in (("a", a), ("b", b)):
+        want = np.quantile(vals, [0.25, 0.5, 0.75])
+        assert np.allclose(got[col], want, rtol=0, atol=1e-12)
+
+
+def test_scaler_matches_single_pass_percentile(spark):
+    labeled = build_labels(build_features(spark.read.parquet(
+        os.path.join(data_root(), "sf0.01", "daily_bars.parquet"))))
+    rows = ds.scaler_input(labeled)
+    got = {r["feature"]: r for r in scaler.fit_robust_scaler(rows).collect()}
+    want = {r["feature"]: r for r in scaler.fit_robust_scaler_single_pass(rows).collect()}
+    assert got.keys() == want.keys()
+    for f in got:
+        assert got[f]["median"] == pytest.approx(want[f]["median"], rel=1e-12, abs=1e-12)
+        assert got[f]["iqr"] == pytest.approx(want[f]["iqr"], rel=1e-9, abs=1e-12)

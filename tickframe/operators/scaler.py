@@ -1,16 +1,18 @@
 """Robust scaler: per-feature median and interquartile range, and its application.
 
-The exact fit uses Spark's ``percentile`` aggregate, which interpolates
-linearly between order statistics (rank ``q (m - 1)`` from 0). It keeps a
-value -> count map per feature, so its memory grows with the number of
-distinct values; ``fit_robust_scaler_approx`` uses ``percentile_approx``
-(bounded-size sketches, rank error ``1 / accuracy``) for very large inputs.
+The exact fit interpolates linearly between order statistics (rank
+``q (m - 1)`` from 0) and finds those order statistics by distributed
+selection: approximate brackets, counts, then a sort of the few values left
+in each bracket. ``fit_robust_scaler_approx`` uses ``percentile_approx`` alone
+(bounded-size sketches, rank error ``1 / accuracy``) in one pass.
 The fitted statistics hold one row per feature, so applying them inlines
 their 60 numbers into a projection.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,129 @@ def _stats_from_quantiles(wide: DataFrame, cols: list[str], zero_iqr: float) ->
     return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
+def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float] = QUANTILES,
+                    accuracy: int = 10_000, max_gather: int = 50_000,
+                    max_rounds: int = 8) -> dict[str, list[float]]:
+    """Exact linearly interpolated quantiles (rank ``q (m - 1)``) per column.
+
+    Distributed selection instead of one task holding every value: each needed
+    rank is bracketed by ``percentile_approx`` (rank error about m / accuracy),
+    one pass of conditional counts finds how many values lie below and inside
+    each bracket, and a bracket holding at most ``max_gather`` values is sorted
+    in Spark to read the exact order statistic. A larger bracket is narrowed
+    again with ``percentile_approx`` over its own values. Every pass is a
+    single aggregation with map-side partial aggregation.
+    """
+    values = {c: F.col(c).cast("double") for c in cols}
+    finite = {c: F.when(~F.isnan(v), v) for c, v in values.items()}
+    m = df.agg(*[F.count(finite[c]).alias(c) for c in cols]).first().asDict()
+    ranks = {}
+    for c in cols:
+        if m[c]:
+            ranks[c] = sorted({int(math.floor(q * (m[c] - 1))) for q in qs}
+                              | {int(math.ceil(q * (m[c] - 1))) for q in qs})
+    # Bracket per (column, rank): values in [lo, hi], `below` values under lo, rank inside.
+    lo = {(c, r): -math.inf for c in ranks for r in ranks[c]}
+    hi = {(c, r): math.inf for c in ranks for r in ranks[c]}
+    inside = {(c, r): m[c] for c in ranks for r in ranks[c]}
+    below = {(c, r): 0 for c in ranks for r in ranks[c]}
+    found: dict[tuple[str, int], float] = {}
+    delta = 2.0 / accuracy
+    for _ in range(max_rounds):
+        open_ = [k for k in lo if k not in found]
+        if not open_:
+            break
+        # Narrow large brackets with approximate quantiles of their own values.
+        wide = [k for k in open_ if inside[k] > max_gather]
+        if wide:
+            aggs, probs = [], {}
+            for i, (c, r) in enumerate(wide):
+                n_in = max(inside[(c, r)] - 1, 1)
+                p = (r - below[(c, r)]) / n_in
+                probs[(c, r)] = (max(0.0, p - delta), min(1.0, p + delta))
+                x = F.when((finite[c] >= lo[(c, r)]) & (finite[c] <= hi[(c, r)]), finite[c])
+                aggs.append(F.percentile_approx(x, list(probs[(c, r)]), accuracy).alias(f"a{i}"))
+            row = df.agg(*aggs).first()
+            for i, k in enumerate(wide):
+                new_lo, new_hi = row[f"a{i}"]
+                if probs[k][0] == 0.0:
+                    new_lo = lo[k]
+                if probs[k][1] == 1.0:
+                    new_hi = hi[k]
+                lo[k], hi[k] = new_lo, new_hi
+        # Count values below and inside every open bracket.
+        aggs = []
+        for i, (c, r) in enumerate(open_):
+            x = finite[c]
+            aggs.append(F.count_if(x < lo[(c, r)]).alias(f"b{i}"))
+            aggs.append(F.count_if((x >= lo[(c, r)]) & (x <= hi[(c, r)])).alias(f"n{i}"))
+        row = df.agg(*aggs).first()
+        ready = []
+        for i, k in enumerate(open_):
+            b, n = row[f"b{i}"], row[f"n{i}"]
+            if not b <= k[1] < b + n:
+                # The approximate bracket missed the rank: fall back to the whole range.
+                lo[k], hi[k], below[k], inside[k] = -math.inf, math.inf, 0, m[k[0]]
+                continue
+            below[k], inside[k] = b, n
+            if lo[k] == hi[k]:
+                found[k] = lo[k]  # every value in the bracket is the same
+            elif n <= max_gather:
+                ready.append(k)
+        if ready:
+            aggs = []
+            for i, (c, r) in enumerate(ready):
+                x = F.when((finite[c] >= lo[(c, r)]) & (finite[c] <= hi[(c, r)]), finite[c])
+                idx = r - below[(c, r)] + 1
+                aggs.append(F.element_at(F.array_sort(F.collect_list(x)), idx).alias(f"v{i}"))
+            row = df.agg(*aggs).first()
+            for i, k in enumerate(ready):
+                found[k] = row[f"v{i}"]
+    missing = [k for k in lo if k not in found]
+    if missing:
+        raise RuntimeError(f"quantile selection did not converge for {missing}")
+    out = {}
+    for c in cols:
+        if c not in ranks:
+            out[c] = [None] * len(qs)
+            continue
+        res = []
+        for q in qs:
+            pos = q * (m[c] - 1)
+            r0, r1 = int(math.floor(pos)), int(math.ceil(pos))
+            v0, v1 = found[(c, r0)], found[(c, r1)]
+            res.append(v0 + (pos - r0) * (v1 - v0))
+        out[c] = res
+    return out
+
+
+def _stats_rows(spark, quantiles: dict[str, list[float]], cols: list[str],
+                zero_iqr: float) -> DataFrame:
+    rows = []
+    for i, c in enumerate(cols, start=1):
+        q25, q50, q75 = quantiles[c]
+        iqr = None if q75 is None else (q75 - q25)
+        rows.append((c, i, q50, zero_iqr if iqr == 0 else iqr))
+    return spark.createDataFrame(rows, "feature string, position int, median double, iqr double")
+
+
 def fit_robust_scaler(df: DataFrame, cols: list[str] = FEATURE_COLUMNS,
                       zero_iqr: float = ZERO_IQR) -> DataFrame:
-    """Exact median and q75 - q25 per feature: columns feature, position, median, iqr."""
+    """Exact median and q75 - q25 per feature: columns feature, position, median, iqr.
+
+    Uses :func:`exact_quantiles`, so no task ever holds all values of a feature.
+    The result has one row per feature.
+    """
+    return _stats_rows(df.sparkSession, exact_quantiles(df, cols), cols, zero_iqr)
+
+
+def fit_robust_scaler_single_pass(df: DataFrame, cols: list[str] = FEATURE_COLUMNS,
+                                  zero_iqr: float = ZERO_IQR) -> DataFrame:
+    """Exact statistics from Spark's ``percentile`` in one aggregation.
+
+    Simple, but its buffer holds every distinct value of a feature and is
+    merged in one task: for small inputs only.
+    """
     pct = F.array(*[F.lit(q) for q in QUANTILES])
     wide = df.agg(*[F.percentile(F.col(c).cast("double"), pct).alias(f"{c}_q") for c in cols])
     return _stats_from_quantiles(wide, cols, zero_iqr)
