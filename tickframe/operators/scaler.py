@@ -39,93 +39,112 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float] = QUANTILES,
                     max_rounds: int = 8) -> dict[str, list[float]]:
     """Exact linearly interpolated quantiles (rank ``q (m - 1)``) per column.
 
-    Distributed selection instead of one task holding every value: each needed
-    rank is bracketed by ``percentile_approx`` (rank error about m / accuracy),
-    one pass of conditional counts finds how many values lie below and inside
-    each bracket, and a bracket holding at most ``max_gather`` values is sorted
-    in Spark to read the exact order statistic. A larger bracket is narrowed
-    again with ``percentile_approx`` over its own values. Every pass is a
-    single aggregation with map-side partial aggregation.
+    Distributed selection instead of one task holding every value. Each
+    quantile needs the order statistics at ranks floor and ceil of q (m - 1);
+    they are bracketed by ``percentile_approx`` (one sketch per column, rank
+    error about m / accuracy), one pass of conditional counts finds how many
+    values lie below and inside each bracket, and a bracket holding at most
+    ``max_gather`` values is sorted in Spark to read the order statistics. A
+    larger bracket is narrowed again with ``percentile_approx`` over its own
+    values. A column with at most ``max_gather`` values is sorted whole. Every
+    pass is one aggregation with map-side partial aggregation; only the
+    bracket bounds and the picked values reach the driver.
     """
-    values = {c: F.col(c).cast("double") for c in cols}
-    finite = {c: F.when(~F.isnan(v), v) for c, v in values.items()}
-    m = df.agg(*[F.count(finite[c]).alias(c) for c in cols]).first().asDict()
-    ranks = {}
-    for c in cols:
-        if m[c]:
-            ranks[c] = sorted({int(math.floor(q * (m[c] - 1))) for q in qs}
-                              | {int(math.ceil(q * (m[c] - 1))) for q in qs})
-    # Bracket per (column, rank): values in [lo, hi], `below` values under lo, rank inside.
-    lo = {(c, r): -math.inf for c in ranks for r in ranks[c]}
-    hi = {(c, r): math.inf for c in ranks for r in ranks[c]}
-    inside = {(c, r): m[c] for c in ranks for r in ranks[c]}
-    below = {(c, r): 0 for c in ranks for r in ranks[c]}
-    found: dict[tuple[str, int], float] = {}
+    x = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
+    m = df.agg(*[F.count(x[c]).alias(c) for c in cols]).first().asDict()
     delta = 2.0 / accuracy
+    # One bracket per (column, quantile); it must hold ranks r0 and r1.
+    need = {}
+    for c in cols:
+        for qi, q in enumerate(qs):
+            if m[c]:
+                pos = q * (m[c] - 1)
+                need[(c, qi)] = (int(math.floor(pos)), int(math.ceil(pos)))
+    lo = {k: -math.inf for k in need}
+    hi = {k: math.inf for k in need}
+    below = {k: 0 for k in need}
+    inside = {k: m[k[0]] for k in need}
+    found: dict[tuple[str, int], tuple[float, float]] = {}
     for _ in range(max_rounds):
-        open_ = [k for k in lo if k not in found]
+        open_ = [k for k in need if k not in found]
         if not open_:
             break
-        # Narrow large brackets with approximate quantiles of their own values.
         wide = [k for k in open_ if inside[k] > max_gather]
         if wide:
-            aggs, probs = [], {}
-            for i, (c, r) in enumerate(wide):
-                n_in = max(inside[(c, r)] - 1, 1)
-                p = (r - below[(c, r)]) / n_in
-                probs[(c, r)] = (max(0.0, p - delta), min(1.0, p + delta))
-                x = F.when((finite[c] >= lo[(c, r)]) & (finite[c] <= hi[(c, r)]), finite[c])
-                aggs.append(F.percentile_approx(x, list(probs[(c, r)]), accuracy).alias(f"a{i}"))
+            # Narrow wide brackets. Brackets with the same bounds (at first, a
+            # column's whole range) share one sketch over exactly their values.
+            groups: dict[tuple, list] = {}
+            for k in wide:
+                groups.setdefault((k[0], lo[k], hi[k]), []).append(k)
+            probs, aggs = {}, []
+            for g, (gkey, ks) in enumerate(groups.items()):
+                c, g_lo, g_hi = gkey
+                n_in = max(inside[ks[0]] - 1, 1)
+                plist = []
+                for k in ks:
+                    r0, r1 = need[k]
+                    plist += [max(0.0, (r0 - below[k]) / n_in - delta),
+                              min(1.0, (r1 - below[k]) / n_in + delta)]
+                probs[f"g{g}"] = (ks, plist)
+                vals = F.when((x[c] >= g_lo) & (x[c] <= g_hi), x[c])
+                aggs.append(F.percentile_approx(vals, plist, accuracy).alias(f"g{g}"))
             row = df.agg(*aggs).first()
-            for i, k in enumerate(wide):
-                new_lo, new_hi = row[f"a{i}"]
-                if probs[k][0] == 0.0:
-                    new_lo = lo[k]
-                if probs[k][1] == 1.0:
-                    new_hi = hi[k]
-                lo[k], hi[k] = new_lo, new_hi
-        # Count values below and inside every open bracket.
-        aggs = []
-        for i, (c, r) in enumerate(open_):
-            x = finite[c]
-            aggs.append(F.count_if(x < lo[(c, r)]).alias(f"b{i}"))
-            aggs.append(F.count_if((x >= lo[(c, r)]) & (x <= hi[(c, r)])).alias(f"n{i}"))
-        row = df.agg(*aggs).first()
-        ready = []
-        for i, k in enumerate(open_):
-            b, n = row[f"b{i}"], row[f"n{i}"]
-            if not b <= k[1] < b + n:
-                # The approximate bracket missed the rank: fall back to the whole range.
-                lo[k], hi[k], below[k], inside[k] = -math.inf, math.inf, 0, m[k[0]]
-                continue
-            below[k], inside[k] = b, n
-            if lo[k] == hi[k]:
-                found[k] = lo[k]  # every value in the bracket is the same
-            elif n <= max_gather:
-                ready.append(k)
-        if ready:
+            for name, (ks, plist) in probs.items():
+                bounds = row[name]
+                for j, k in enumerate(ks):
+                    new_lo, new_hi = bounds[2 * j], bounds[2 * j + 1]
+                    lo[k] = lo[k] if plist[2 * j] == 0.0 else new_lo
+                    hi[k] = hi[k] if plist[2 * j + 1] == 1.0 else new_hi
             aggs = []
-            for i, (c, r) in enumerate(ready):
-                x = F.when((finite[c] >= lo[(c, r)]) & (finite[c] <= hi[(c, r)]), finite[c])
-                idx = r - below[(c, r)] + 1
-                aggs.append(F.element_at(F.array_sort(F.collect_list(x)), idx).alias(f"v{i}"))
+            for i, k in enumerate(wide):
+                c = k[0]
+                aggs.append(F.count_if(x[c] < lo[k]).alias(f"b{i}"))
+                aggs.append(F.count_if((x[c] >= lo[k]) & (x[c] <= hi[k])).alias(f"n{i}"))
             row = df.agg(*aggs).first()
-            for i, k in enumerate(ready):
-                found[k] = row[f"v{i}"]
-    missing = [k for k in lo if k not in found]
+            for i, k in enumerate(wide):
+                b, n = row[f"b{i}"], row[f"n{i}"]
+                r0, r1 = need[k]
+                if b <= r0 and r1 < b + n:
+                    below[k], inside[k] = b, n
+                else:
+                    # The approximate bracket missed: start this quantile over.
+                    lo[k], hi[k], below[k], inside[k] = -math.inf, math.inf, 0, m[k[0]]
+        ready = [k for k in open_ if inside[k] <= max_gather or lo[k] == hi[k]]
+        for k in [k for k in ready if lo[k] == hi[k]]:
+            found[k] = (lo[k], lo[k])  # every value in the bracket is the same
+        gather = [k for k in ready if k not in found]
+        if gather:
+            # Brackets with the same bounds (whole small columns) share one sorted array.
+            arrays, aggs = {}, []
+            for k in gather:
+                key = (k[0], lo[k], hi[k])
+                if key not in arrays:
+                    arrays[key] = f"s{len(arrays)}"
+                    c = k[0]
+                    vals = F.when((x[c] >= lo[k]) & (x[c] <= hi[k]), x[c])
+                    aggs.append(F.array_sort(F.collect_list(vals)).alias(arrays[key]))
+            picks = []
+            for i, k in enumerate(gather):
+                name = arrays[(k[0], lo[k], hi[k])]
+                r0, r1 = need[k]
+                picks += [F.element_at(name, r0 - below[k] + 1).alias(f"p{i}a"),
+                          F.element_at(name, r1 - below[k] + 1).alias(f"p{i}b")]
+            row = df.agg(*aggs).select(*picks).first()
+            for i, k in enumerate(gather):
+                found[k] = (row[f"p{i}a"], row[f"p{i}b"])
+    missing = [k for k in need if k not in found]
     if missing:
         raise RuntimeError(f"quantile selection did not converge for {missing}")
     out = {}
     for c in cols:
-        if c not in ranks:
-            out[c] = [None] * len(qs)
-            continue
         res = []
-        for q in qs:
+        for qi, q in enumerate(qs):
+            if (c, qi) not in found:
+                res.append(None)
+                continue
             pos = q * (m[c] - 1)
-            r0, r1 = int(math.floor(pos)), int(math.ceil(pos))
-            v0, v1 = found[(c, r0)], found[(c, r1)]
-            res.append(v0 + (pos - r0) * (v1 - v0))
+            v0, v1 = found[(c, qi)]
+            res.append(v0 + (pos - math.floor(pos)) * (v1 - v0))
         out[c] = res
     return out
 
