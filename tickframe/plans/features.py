@@ -39,26 +39,33 @@ def annotated_features(bars: DataFrame, min_date: str = MIN_DATE,
     return df.withColumn("_complete", complete)
 
 
+def features_from_annotated(annotated: DataFrame, min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
+    """Complete rows of tickers keeping at least ``min_rows`` of them, floats stored as float."""
+    df = annotated.where("_complete").drop("_complete")
+    df = keep_min_rows(df, min_rows)
+    return to_float(df, FLOAT_COLUMNS).select(*FEATURE_TABLE_COLUMNS)
+
+
 def build_features(bars: DataFrame, min_date: str = MIN_DATE, min_history: int = MIN_HISTORY,
                    min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
     """The feature table: complete indicator rows of tickers keeping ``min_rows`` rows."""
-    df = annotated_features(bars, min_date, min_history).where("_complete").drop("_complete")
-    df = keep_min_rows(df, min_rows)
-    return to_float(df, FLOAT_COLUMNS).select(*FEATURE_TABLE_COLUMNS)
+    return features_from_annotated(annotated_features(bars, min_date, min_history), min_rows)
 
 
-def feature_trace(bars: DataFrame, min_date: str = MIN_DATE, min_history: int = MIN_HISTORY,
-                  min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
+def feature_trace(bars: DataFrame, annotated: DataFrame | None = None, min_date: str = MIN_DATE,
+                  min_history: int = MIN_HISTORY, min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
     """Per ticker of ``bars``: rows left after each feature-stage step.
 
-    Columns: ticker, rows_in, date_filter, min_history_60, complete_rows, min_rows_100.
+    Columns: ticker, rows_in, date_filter, min_history_60, complete_rows,
+    min_rows_100. Pass the already computed ``annotated_features`` to avoid
+    computing the indicators again.
     """
     raw = bars.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col(TIME) >= F.lit(min_date).cast("date")).alias("date_filter"),
     )
-    complete = (annotated_features(bars, min_date, min_history)
-                .groupBy(KEY).agg(F.count_if("_complete").alias("complete_rows")))
+    annotated = annotated if annotated is not None else annotated_features(bars, min_date, min_history)
+    complete = annotated.groupBy(KEY).agg(F.count_if("_complete").alias("complete_rows"))
     out = raw.join(complete, KEY, "left").fillna(0, ["complete_rows"])
     return out.select(
         KEY, "rows_in", "date_filter",

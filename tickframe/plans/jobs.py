@@ -16,6 +16,7 @@ from tickframe.constants import BAR_COLUMNS, KEY, PRICE_VOLUME_COLUMNS, TARGET,
 from tickframe.operators import forecast, gates, indicators, metrics, profile, splits
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
+from tickframe.plans.features import annotated_features, features_from_annotated
 from tickframe.plans.features import build_features as features_of
 from tickframe.plans.labels import build_labels as labels_of, with_raw_label
 from tickframe.plans.workspace import Workspace
@@ -273,9 +274,11 @@ def label_stats(spark, tables_dir):
 
 def _trace(spark, tables_dir, job):
     stages = PanelStages(spark, tables_dir, job)
-    features = stages.features()
+    annotated = stages.ws.write(annotated_features(stages.bars()), "annotated")
+    features = stages.ws.write(features_from_annotated(annotated), "features")
     labeled = stages.labeled(features)
-    return stages.ws.write(reports.stage_trace(stages.bars(), features, labeled), "trace")
+    trace = reports.stage_trace(stages.bars(), features, labeled, annotated)
+    return stages.ws.write(trace, "trace")
 
 
 def stage_funnel(spark, tables_dir):

@@ -26,9 +26,14 @@ STEPS = [
 ]
 
 
-def stage_trace(bars: DataFrame, features: DataFrame, labeled: DataFrame) -> DataFrame:
-    """Per ticker of ``bars``: ``rows_in`` and the rows left after each of the 13 steps."""
-    trace = feature_trace(bars)
+def stage_trace(bars: DataFrame, features: DataFrame, labeled: DataFrame,
+                annotated: DataFrame | None = None) -> DataFrame:
+    """Per ticker of ``bars``: ``rows_in`` and the rows left after each of the 13 steps.
+
+    ``annotated`` (the indicator rows with their completeness flag) saves
+    computing the indicators a second time.
+    """
+    trace = feature_trace(bars, annotated)
     trace = trace.join(label_trace(features), KEY, "left")
     trace = trace.join(dataset_trace(labeled), KEY, "left")
     return trace.fillna(0, STEPS)
