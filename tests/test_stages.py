@@ -150,3 +150,32 @@ def test_scaler_matches_single_pass_percentile(spark):
     for f in got:
         assert got[f]["median"] == pytest.approx(want[f]["median"], rel=1e-12, abs=1e-12)
         assert got[f]["iqr"] == pytest.approx(want[f]["iqr"], rel=1e-9, abs=1e-12)
+
+
+def test_series_helpers(spark):
+    from tickframe.operators import series
+    from tickframe.operators.gates import drop_incomplete
+    df = spark.createDataFrame([("A", 1.0, None), ("A", float("nan"), 2.0), ("B", float("inf"), 3.0)],
+                               "ticker string, a double, b double")
+    assert drop_incomplete(df, ["a", "b"]).count() == 1
+    assert series.feature_columns(df) == ["a", "b"]
+    renamed = series.resolve_time_column(spark.createDataFrame([(1,)], "Date int"))
+    assert renamed.columns == ["date"]
+    with pytest.raises(ValueError):
+        series.resolve_time_column(df)
+    u = series.union_sources([df.select("ticker", "a"), df.select("ticker", "b")])
+    assert u.columns == ["ticker", "a", "b"] and u.count() == 6
+
+
+def test_apply_per_series_skips_short_series(spark):
+    from tickframe.operators import series
+    rows = [("A", dt.date(2000, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(70)]
+    rows += [("B", dt.date(2000, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(10)]
+    df = spark.createDataFrame(rows[::-1], "ticker string, date date, v double")
+
+    def cumulative(pdf):
+        return pdf.assign(c=pdf["v"].cumsum())
+
+    out = series.apply_per_series(df, cumulative, "ticker string, date date, v double, c double")
+    got = out.orderBy("date").toPandas()
+    assert set(got["ticker"]) == {"A"} and got["c"].iloc[-1] == sum(range(70))

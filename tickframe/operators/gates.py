@@ -77,3 +77,8 @@ def drop_invalid_label_series(df: DataFrame, raw: str = "_raw_label", key: str =
     df = df.withColumn("_has_next", has_next)
     df = drop_series_where(df, F.col("_has_next") & ~is_finite(F.col(raw)), key)
     return df.drop("_has_next")
+
+
+def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drops rows missing any listed value (NULL, or NaN in a float column); +-inf stays."""
+    return df.na.drop(subset=cols)

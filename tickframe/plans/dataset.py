@@ -108,3 +108,10 @@ def dataset_trace(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
     windows = F.greatest(postc - lookback, F.lit(0))
     return per.select(KEY, g60.alias("min_rows_60"), pre.alias("non_finite_pre_scale"),
                       postc.alias("non_finite_post_scale"), windows.alias("windows"))
+
+
+def read_split(spark, path: str, split: str):
+    """One split of a written sample table and its input width (values per step)."""
+    df = spark.read.parquet(path).where(F.col("split") == split)
+    first = df.select(F.size(F.col("x")[0]).alias("w")).limit(1).collect()
+    return df, (first[0]["w"] if first else None)

@@ -368,7 +368,8 @@ def evaluate_checkpoints(spark, tables_dir):
     out = metrics.checkpoint_metrics(_scores(spark, tables_dir))
     ws = Workspace(spark, tables_dir, "evaluate_checkpoints")
     path = ws.path("metrics_csv")
-    out.orderBy("run_id", "step").write.mode("overwrite").option("header", True).csv(path)
+    # One line per checkpoint: a small table, written as a single ordered file.
+    out.orderBy("run_id", "step").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     schema = "run_id string, step int, train_loss double, val_mae double, " \
              "val_dir_acc double, non_finite bigint"
     return spark.read.schema(schema).option("header", True).csv(path)
