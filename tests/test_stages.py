@@ -179,3 +179,21 @@ def test_apply_per_series_skips_short_series(spark):
     out = series.apply_per_series(df, cumulative, "ticker string, date date, v double, c double")
     got = out.orderBy("date").toPandas()
     assert set(got["ticker"]) == {"A"} and got["c"].iloc[-1] == sum(range(70))
+
+
+def test_feature_drift_against_numpy(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for year, shift in ((2001, 0.0), (2002, 3.0)):
+        for i, v in enumerate(rng.normal(loc=shift, size=2000)):
+            rows.append((dt.date(year, 1, 1) + dt.timedelta(days=i % 360), float(v)))
+    df = spark.createDataFrame(rows, "date date, a double")
+    stats = scaler.fit_robust_scaler(df, ["a"])
+    out = {r["year"]: r for r in reports.feature_drift(df, stats, ["a"]).collect()}
+    vals = np.array([v for _, v in rows])
+    med, iqr = np.median(vals), np.subtract(*np.quantile(vals, [0.75, 0.25]))
+    for year, lo, hi in ((2001, 0, 2000), (2002, 2000, 4000)):
+        part = vals[lo:hi]
+        assert out[year]["rows"] == 2000
+        assert out[year]["median"] == pytest.approx(np.median(part), abs=0.01)
+        assert out[year]["median_shift"] == pytest.approx((np.median(part) - med) / iqr, abs=0.01)

@@ -543,3 +543,9 @@ def score_sequences(spark, tables_dir, hidden: int = 32, layers: int = 2, seed:
     samples = PanelStages(spark, tables_dir, "score_sequences").samples()
     weights = forecast.init_lstm_weights(30, hidden, layers, seed)
     return forecast.score_sequences(samples, weights)
+
+
+def feature_drift(spark, tables_dir):
+    """Per feature and year: median, IQR and the median's shift from the global scaler."""
+    rows = _scaler_rows(spark, tables_dir, "feature_drift").checkpoint()
+    return reports.feature_drift(rows, ds.fit_scaler(rows))

@@ -144,3 +144,29 @@ def assert_no_violations(violations: DataFrame) -> None:
     bad = [(r["rule"], r["violations"]) for r in violations.collect() if r["violations"]]
     if bad:
         raise InvariantError(f"stage invariants violated: {bad}")
+
+
+def feature_drift(rows: DataFrame, stats: DataFrame, cols: list[str] = FEATURE_COLUMNS,
+                  accuracy: int = 10_000) -> DataFrame:
+    """Per feature and calendar year: rows, median and IQR of the feature, and the
+    year's median shift from the fitted scaler median in units of the scaler IQR.
+
+    Shows whether one global robust scaler suits every period. Per-year
+    quantiles come from ``percentile_approx`` sketches (bounded size per year
+    and feature, rank error 1 / accuracy).
+    """
+    probs = [0.25, 0.5, 0.75]
+    per_year = rows.groupBy(F.year(TIME).alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"q{i}")
+          for i, c in enumerate(cols)])
+    long = per_year.select("year", "rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"),
+                 F.col(f"q{i}")[1].alias("median"),
+                 (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]).alias("iqr"))
+        for i, c in enumerate(cols)])).alias("f")).select("year", "rows", "f.*")
+    fitted = stats.select("feature", F.col("median").alias("_m"), F.col("iqr").alias("_q"))
+    out = long.join(F.broadcast(fitted), "feature")
+    return out.select("feature", "position", F.col("year").cast("int").alias("year"),
+                      F.col("rows").cast("long").alias("rows"), "median", "iqr",
+                      ((F.col("median") - F.col("_m")) / F.col("_q")).alias("median_shift"))
