@@ -549,3 +549,12 @@ def feature_drift(spark, tables_dir):
     """Per feature and year: median, IQR and the median's shift from the global scaler."""
     rows = _scaler_rows(spark, tables_dir, "feature_drift").checkpoint()
     return reports.feature_drift(rows, ds.fit_scaler(rows))
+
+
+def train_sequence_model(spark, tables_dir, epochs: int = 10, hidden: int = 32, layers: int = 4):
+    """Trains the four-layer recurrent forecaster on the train split for ten epochs,
+    validating each epoch; weights of every epoch are saved, the best kept ones marked."""
+    stages = PanelStages(spark, tables_dir, "train_sequence_model")
+    samples = stages.samples()
+    return forecast.train_sequence_model(samples, stages.ws.path("weights"), epochs=epochs,
+                                         hidden=hidden, layers=layers)
