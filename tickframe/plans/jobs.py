@@ -9,6 +9,7 @@ result; jobs that must persist a table write it under the shared work folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -404,9 +405,11 @@ def classify_bar_files(spark, tables_dir):
 
 def _ingest(spark, tables_dir, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     files, venues = _file_drop(spark, tables_dir)
-    statuses = ws.write(ingest.file_statuses(files, venues), "files")
+    lines = ingest.parsed(files, venues).persist(StorageLevel.MEMORY_AND_DISK)
+    statuses = ws.write(ingest.file_statuses(files, venues, lines), "files")
     ingest.require_kept(statuses)
-    bars = ws.write(ingest.ingest_bars(files, venues, statuses), "bars")
+    bars = ws.write(ingest.ingest_bars(files, venues, statuses, lines), "bars")
+    lines.unpersist()
     return statuses, bars
 
 
@@ -445,9 +448,7 @@ def run_data_stages(spark, tables_dir):
     ws = Workspace(spark, tables_dir, "run_data_stages")
     files, venues = _file_drop(spark, tables_dir)
     if not ws.done("bars"):
-        statuses = ws.write(ingest.file_statuses(files, venues), "files")
-        ingest.require_kept(statuses)
-        ws.write(ingest.ingest_bars(files, venues, statuses), "bars")
+        _ingest(spark, tables_dir, ws)
     bars = spark.read.parquet(ws.path("bars"))
     features = ws.write_once(lambda: features_of(bars), "features")
 
