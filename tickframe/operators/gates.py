@@ -82,3 +82,35 @@ def drop_invalid_label_series(df: DataFrame, raw: str = "_raw_label", key: str =
 def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drops rows missing any listed value (NULL, or NaN in a float column); +-inf stays."""
     return df.na.drop(subset=cols)
+
+
+def keep_series(df: DataFrame, per_series_ok: Column, key: str = KEY) -> DataFrame:
+    """Keeps the rows of series whose aggregate condition holds, without shuffling rows.
+
+    ``per_series_ok`` is an aggregate expression (for example ``count(*) >= n``).
+    The per-series table is built with map-side partial aggregation and joined
+    back as a semi-join, broadcast once its size is checked; the rows themselves
+    never move, so a series holding a large share of all rows does not land in
+    one task. Use the window gates instead next to per-series windows, where
+    the rows are already partitioned by series.
+    """
+    from tickframe.operators.positions import join_small
+
+    good = df.groupBy(key).agg(per_series_ok.alias("_ok")).where("_ok").select(key)
+    return join_small(df, good, [key], "left_semi")
+
+
+def keep_min_rows_joined(df: DataFrame, n: int, key: str = KEY) -> DataFrame:
+    """:func:`keep_min_rows` as an aggregate and semi-join (no row shuffle)."""
+    return keep_series(df, F.count(F.lit(1)) >= n, key)
+
+
+def drop_non_positive_series_joined(df: DataFrame, col: str = "close", key: str = KEY) -> DataFrame:
+    """:func:`drop_non_positive_series` as an aggregate and semi-join (no row shuffle)."""
+    return keep_series(df, ~F.bool_or(F.coalesce(F.col(col) <= 0, F.lit(False))), key)
+
+
+def drop_non_finite_series_joined(df: DataFrame, cols: list[str] = PRICE_VOLUME_COLUMNS,
+                                  key: str = KEY) -> DataFrame:
+    """:func:`drop_non_finite_series` as an aggregate and semi-join (no row shuffle)."""
+    return keep_series(df, F.bool_and(all_finite(cols)), key)

@@ -142,12 +142,12 @@ def filter_since_1990(spark, tables_dir):
 
 def keep_long_series(spark, tables_dir, n: int = 100):
     """All bars of tickers with at least n bars."""
-    return gates.keep_min_rows(_bars(spark, tables_dir).select(*BAR_COLUMNS), n)
+    return gates.keep_min_rows_joined(_bars(spark, tables_dir).select(*BAR_COLUMNS), n)
 
 
 def drop_non_positive_series(spark, tables_dir):
     """All bars of tickers whose closes are all above zero."""
-    return gates.drop_non_positive_series(_bars(spark, tables_dir).select(*BAR_COLUMNS))
+    return gates.drop_non_positive_series_joined(_bars(spark, tables_dir).select(*BAR_COLUMNS))
 
 
 def drop_invalid_label_series(spark, tables_dir):
@@ -165,7 +165,7 @@ def drop_non_finite_rows(spark, tables_dir):
 
 def drop_non_finite_series(spark, tables_dir):
     """All bars of tickers whose six values are finite on every row."""
-    return gates.drop_non_finite_series(_bars(spark, tables_dir).select(*BAR_COLUMNS))
+    return gates.drop_non_finite_series_joined(_bars(spark, tables_dir).select(*BAR_COLUMNS))
 
 
 # ---------------------------------------------------------------- stages
