@@ -121,3 +121,15 @@ def test_hourly_counts(spark, feed_pdf):
         messages=("msg_id", "count"), first_event=("event_time", "min"),
         last_event=("event_time", "max"), max_volume=("volume", "max")).reset_index()
     assert_same(got, want)
+
+
+def test_empty_feed_gives_empty_tables(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    src = os.path.join(root, "src")
+    # A feed folder holding one file with the feed's columns and no rows.
+    spark.read.parquet(feed_path()).limit(0).coalesce(1).write.parquet(src)
+    jobs = FeedJobs(spark, src, os.path.join(root, "out"))
+    assert jobs.final_bars().count() == 0
+    bad, valid = jobs.quarantine()
+    assert bad.count() == 0 and valid.count() == 0
+    assert "n_messages" in jobs.final_bars().columns

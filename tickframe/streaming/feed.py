@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.profile import normalized_ticker
-from tickframe.sources.tables import is_directory
+from tickframe.sources.tables import is_directory, path_exists
 
 FEED_COLUMNS = ["msg_id", "ticker", "exchange", "trade_date", "event_time", "received_at",
                 "open", "high", "low", "close", "adj_close", "volume"]
@@ -106,7 +106,10 @@ class UpsertTable:
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        if not path_exists(spark, self.path):
+            # No micro-batch ran (empty input): the table is empty.
+            return spark.createDataFrame([], schema)
         log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c != "batch_id"]
         values = [c for c in cols if c not in self.keys]
@@ -155,6 +158,13 @@ def hourly_counts_stream(feed: DataFrame) -> DataFrame:
                       "first_event", "last_event", "max_volume")
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written by micro-batches, or an empty one when no batch ran."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 class FeedJobs:
     """Runs the feed streams of one input into tables under ``root``."""
 
@@ -190,10 +200,12 @@ class FeedJobs:
                 os.path.join(ok_path, f"batch_id={batch_id}"))
             batch.unpersist()
 
-        run_available(quarantine_stream(self._feed()).writeStream.foreachBatch(route),
-                      self._path("quarantine", "checkpoint"))
-        return (self.spark.read.parquet(bad_path).drop("batch_id"),
-                self.spark.read.parquet(ok_path).drop("batch_id"))
+        stream = quarantine_stream(self._feed())
+        run_available(stream.writeStream.foreachBatch(route), self._path("quarantine", "checkpoint"))
+        bad_schema = stream.select("msg_id", "ticker", "trade_date", "reason").schema
+        ok_schema = stream.drop("reason").schema
+        return (_read_or_empty(self.spark, bad_path, bad_schema).drop("batch_id"),
+                _read_or_empty(self.spark, ok_path, ok_schema).drop("batch_id"))
 
     def late(self, max_delay: float = MAX_DELAY_SECONDS) -> DataFrame:
         out = self._path("late", "table")
@@ -206,7 +218,7 @@ class FeedJobs:
         run_available(stream.writeStream.outputMode("update")
                       .foreachBatch(lambda df, bid: table.write_batch(df, bid)),
                       self._path(name, "checkpoint"))
-        return table.read(self.spark)
+        return table.read(self.spark, stream.schema)
 
     def final_bars(self) -> DataFrame:
         return self._upsert("final_bars", final_bars_stream(self._feed()), ["ticker", "trade_date"])
