@@ -149,12 +149,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     linked like others. Repeated rows stay repeated; other columns are ignored.
     """
     prints = keep(docs.select("doc_id", fingerprint("text", shingle).alias("fp")), "fingerprints")
+    return prints.join(classes(prints, max_bits), "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+
+
+def classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fp`` and ``component_id`` of every distinct fingerprint of ``prints`` (``doc_id``, ``fp``)."""
     nodes = keep(prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     roots = components(near_links(nodes, max_bits))
     rooted = nodes.join(roots, nodes.fp == roots.node, "left").select("fp", "least_id", F.coalesce("root", "fp").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = rooted.join(least, "root").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    return rooted.join(least, "root").select("fp", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates, with the columns of ``docs``.
+
+    The row with the class's smallest ``doc_id`` stays; of rows that repeat it, one.
+    """
+    prints = keep(docs.select("doc_id", fingerprint("text", shingle).alias("fp")), "fingerprints")
+    found = keep(classes(prints, max_bits), "near-classes")
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if not repeated:  # a document is then known by its id
+        return docs.join(found, docs.doc_id.eqNullSafe(found.component_id), "left_semi")
+    own = docs.select(F.struct(*docs.columns).alias("row"), fingerprint("text", shingle).alias("fp"))
+    kept = own.join(found, "fp").where(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+    return kept.dropDuplicates(["component_id"]).select("row.*")
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
