@@ -21,7 +21,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     running tasks, and non-repeatable plans are computed once.
     """
     path = os.path.join(work_root(df.sparkSession), "tickframe-text", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
