@@ -128,18 +128,32 @@ def test_funnel_is_consistent(spark):
     assert by.get("kept", 0) == funnel[-1]["tickers_out"]
 
 
-@pytest.mark.parametrize("max_gather", [50, 100_000])
-def test_exact_quantiles_match_numpy(spark, max_gather):
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(11)
     a = rng.normal(size=3000)
     b = np.round(rng.exponential(size=3000), 1)  # many ties
     df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
-    got = scaler.exact_quantiles(df, ["a", "b"], max_gather=max_gather)
+    got = scaler.exact_quantiles(df, ["a", "b"], accuracy=accuracy)
     for col, vals in (("a", a), ("b", b)):
         want = np.quantile(vals, [0.25, 0.5, 0.75])
         assert np.allclose(got[col], want, rtol=0, atol=1e-12)
 
 
+def test_exact_quantiles_of_heavily_repeated_values(spark):
+    """Ranks at the edge of runs longer than any sketch, and infinite values."""
+    df = spark.range(200_002).selectExpr(
+        "cast(id >= 100001 as double) as half", "cast(floor(id / 50000.5) as double) as quarters",
+        "if(id < 60000, double('-inf'), if(id % 2 = 0, double('nan'), double('inf'))) as infinite",
+        "cast(null as double) as none")
+    got = scaler.exact_quantiles(df, df.columns)
+    pdf = df.toPandas()
+    assert got["half"] == [0.0, 0.5, 1.0]
+    assert got["quarters"] == np.quantile(pdf["quarters"], [0.25, 0.5, 0.75]).tolist()
+    assert got["infinite"] == [-np.inf, np.inf, np.inf]
+    assert got["none"] == [None, None, None]
+
+
 def test_scaler_matches_single_pass_percentile(spark):
     labeled = build_labels(build_features(spark.read.parquet(
         os.path.join(data_root(), "sf0.01", "daily_bars.parquet"))))

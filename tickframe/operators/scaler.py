@@ -2,8 +2,8 @@
 
 The exact fit interpolates linearly between order statistics (rank
 ``q (m - 1)`` from 0) and finds those order statistics by distributed
-selection: approximate brackets, counts, then a sort of the few values left
-in each bracket. ``fit_robust_scaler_approx`` uses ``percentile_approx`` alone
+selection: approximate bounds around each rank, then counts of the values
+below and equal to them. ``fit_robust_scaler_approx`` uses ``percentile_approx`` alone
 (bounded-size sketches, rank error ``1 / accuracy``) in one pass.
 The fitted statistics hold one row per feature, so applying them inlines
 their 60 numbers into a projection.
@@ -35,117 +35,72 @@ def _stats_from_quantiles(wide: DataFrame, cols: list[str], zero_iqr: float) ->
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float] = QUANTILES,
-                    accuracy: int = 10_000, max_gather: int = 50_000,
-                    max_rounds: int = 8) -> dict[str, list[float]]:
+                    accuracy: int = 10_000) -> dict[str, list[float]]:
     """Exact linearly interpolated quantiles (rank ``q (m - 1)``) per column.
 
-    Distributed selection instead of one task holding every value. Each
-    quantile needs the order statistics at ranks floor and ceil of q (m - 1);
-    they are bracketed by ``percentile_approx`` (one sketch per column, rank
-    error about m / accuracy), one pass of conditional counts finds how many
-    values lie below and inside each bracket, and a bracket holding at most
-    ``max_gather`` values is sorted in Spark to read the order statistics. A
-    larger bracket is narrowed again with ``percentile_approx`` over its own
-    values. A column with at most ``max_gather`` values is sorted whole. Every
-    pass is one aggregation with map-side partial aggregation; only the
-    bracket bounds and the picked values reach the driver.
+    Distributed selection of the order statistics at ranks floor and ceil of
+    ``q (m - 1)``. Each rank has an open interval of values it may still be in.
+    A round takes two values of the interval around the rank from
+    ``percentile_approx`` and counts the values below, equal to and between
+    them: the rank is at one of the two, or the search goes on in one of the
+    open intervals they leave. Those lack both values with all their
+    repetitions, so every round narrows the search, whatever the ties, by a
+    factor of about ``accuracy / 4``. Only counts and bounds reach the driver.
     """
     x = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
     m = df.agg(*[F.count(x[c]).alias(c) for c in cols]).first().asDict()
-    delta = 2.0 / accuracy
-    # One bracket per (column, quantile); it must hold ranks r0 and r1.
-    need = {}
-    for c in cols:
-        for qi, q in enumerate(qs):
-            if m[c]:
-                pos = q * (m[c] - 1)
-                need[(c, qi)] = (int(math.floor(pos)), int(math.ceil(pos)))
-    lo = {k: -math.inf for k in need}
-    hi = {k: math.inf for k in need}
-    below = {k: 0 for k in need}
-    inside = {k: m[k[0]] for k in need}
-    found: dict[tuple[str, int], tuple[float, float]] = {}
-    for _ in range(max_rounds):
-        open_ = [k for k in need if k not in found]
-        if not open_:
-            break
-        wide = [k for k in open_ if inside[k] > max_gather]
-        if wide:
-            # Narrow wide brackets. Brackets with the same bounds (at first, a
-            # column's whole range) share one sketch over exactly their values.
-            groups: dict[tuple, list] = {}
-            for k in wide:
-                groups.setdefault((k[0], lo[k], hi[k]), []).append(k)
-            probs, aggs = {}, []
-            for g, (gkey, ks) in enumerate(groups.items()):
-                c, g_lo, g_hi = gkey
-                n_in = max(inside[ks[0]] - 1, 1)
-                plist = []
-                for k in ks:
-                    r0, r1 = need[k]
-                    plist += [max(0.0, (r0 - below[k]) / n_in - delta),
-                              min(1.0, (r1 - below[k]) / n_in + delta)]
-                probs[f"g{g}"] = (ks, plist)
-                vals = F.when((x[c] >= g_lo) & (x[c] <= g_hi), x[c])
-                aggs.append(F.percentile_approx(vals, plist, accuracy).alias(f"g{g}"))
-            row = df.agg(*aggs).first()
-            for name, (ks, plist) in probs.items():
-                bounds = row[name]
-                for j, k in enumerate(ks):
-                    new_lo, new_hi = bounds[2 * j], bounds[2 * j + 1]
-                    lo[k] = lo[k] if plist[2 * j] == 0.0 else new_lo
-                    hi[k] = hi[k] if plist[2 * j + 1] == 1.0 else new_hi
-            aggs = []
-            for i, k in enumerate(wide):
-                c = k[0]
-                aggs.append(F.count_if(x[c] < lo[k]).alias(f"b{i}"))
-                aggs.append(F.count_if((x[c] >= lo[k]) & (x[c] <= hi[k])).alias(f"n{i}"))
-            row = df.agg(*aggs).first()
-            for i, k in enumerate(wide):
-                b, n = row[f"b{i}"], row[f"n{i}"]
-                r0, r1 = need[k]
-                if b <= r0 and r1 < b + n:
-                    below[k], inside[k] = b, n
-                else:
-                    # The approximate bracket missed: start this quantile over.
-                    lo[k], hi[k], below[k], inside[k] = -math.inf, math.inf, 0, m[k[0]]
-        ready = [k for k in open_ if inside[k] <= max_gather or lo[k] == hi[k]]
-        for k in [k for k in ready if lo[k] == hi[k]]:
-            found[k] = (lo[k], lo[k])  # every value in the bracket is the same
-        gather = [k for k in ready if k not in found]
-        if gather:
-            # Brackets with the same bounds (whole small columns) share one sorted array.
-            arrays, aggs = {}, []
-            for k in gather:
-                key = (k[0], lo[k], hi[k])
-                if key not in arrays:
-                    arrays[key] = f"s{len(arrays)}"
-                    c = k[0]
-                    vals = F.when((x[c] >= lo[k]) & (x[c] <= hi[k]), x[c])
-                    aggs.append(F.array_sort(F.collect_list(vals)).alias(arrays[key]))
-            picks = []
-            for i, k in enumerate(gather):
-                name = arrays[(k[0], lo[k], hi[k])]
-                r0, r1 = need[k]
-                picks += [F.element_at(name, r0 - below[k] + 1).alias(f"p{i}a"),
-                          F.element_at(name, r1 - below[k] + 1).alias(f"p{i}b")]
-            row = df.agg(*aggs).select(*picks).first()
-            for i, k in enumerate(gather):
-                found[k] = (row[f"p{i}a"], row[f"p{i}b"])
-    missing = [k for k in need if k not in found]
-    if missing:
-        raise RuntimeError(f"quantile selection did not converge for {missing}")
+    ranks = {(c, r) for c in cols if m[c] for q in qs
+             for r in (math.floor(q * (m[c] - 1)), math.ceil(q * (m[c] - 1)))}
+    # Open interval (None: no bound), values before it and values in it.
+    search = {(c, r): (None, None, 0, m[c]) for c, r in ranks}
+    found: dict[tuple[str, int], float] = {}
+    while search:
+        intervals: dict[tuple, list] = {}
+        for (c, r), (lo, hi, below, inside) in search.items():
+            intervals.setdefault((c, lo, hi, below, inside), []).append(r)
+        sketches = []
+        for i, ((c, lo, hi, below, inside), wanted) in enumerate(intervals.items()):
+            value = x[c]
+            if lo is not None:
+                value = F.when(x[c] > lo, value)
+            if hi is not None:
+                value = F.when(x[c] < hi, value)
+            margin = 2.0 / accuracy if inside > accuracy / 2 else 0.0
+            shares = [min(1.0, max(0.0, (r - below + 0.5) / inside + side))
+                      for r in wanted for side in (-margin, margin)]
+            sketches.append(F.percentile_approx(value, shares, accuracy).alias(f"s{i}"))
+        ends = df.agg(*sketches).first()
+        around = {(c, r): ends[f"s{i}"][2 * j:2 * j + 2]
+                  for i, ((c, *_), wanted) in enumerate(intervals.items())
+                  for j, r in enumerate(wanted)}
+        needed = sorted({(c, v) for (c, _), pair in around.items() for v in pair})
+        counts = df.agg(*[F.count_if(test).alias(f"{name}{i}") for i, (c, v) in enumerate(needed)
+                          for name, test in (("b", x[c] < v), ("e", x[c] == v))]).first()
+        before = {k: counts[f"b{i}"] for i, k in enumerate(needed)}
+        equal = {k: counts[f"e{i}"] for i, k in enumerate(needed)}
+        following = {}
+        for (c, r), (a, b) in around.items():
+            lo, hi, below, inside = search[c, r]
+            to_a, to_b = before[c, a] + equal[c, a], before[c, b] + equal[c, b]
+            if r < before[c, a]:
+                following[c, r] = (lo, a, below, before[c, a] - below)
+            elif r < to_a:
+                found[c, r] = a
+            elif r < before[c, b]:
+                following[c, r] = (a, b, to_a, before[c, b] - to_a)
+            elif r < to_b:
+                found[c, r] = b
+            else:
+                following[c, r] = (b, hi, to_b, below + inside - to_b)
+        search = following
     out = {}
     for c in cols:
-        res = []
-        for qi, q in enumerate(qs):
-            if (c, qi) not in found:
-                res.append(None)
-                continue
+        out[c] = []
+        for q in qs:
             pos = q * (m[c] - 1)
-            v0, v1 = found[(c, qi)]
-            res.append(v0 + (pos - math.floor(pos)) * (v1 - v0))
-        out[c] = res
+            low, high = found.get((c, math.floor(pos))), found.get((c, math.ceil(pos)))
+            out[c].append(None if low is None else low if low == high
+                          else low + (pos - math.floor(pos)) * (high - low))
     return out
 
 
