@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,22 @@ def test_constant_volume_gives_zero_z(spark):
     df = bars(spark, [10 + i % 3 for i in range(25)], volumes=[500.0] * 25)
     z = column(ind.add_indicators(df, ["volume_z"]), "volume_z")
     assert z[:19] == [None] * 19 and all(v == 0 for v in z[19:])
+
+
+def test_rsi_through_flat_stretches_and_bad_closes(spark):
+    """The indicator set keeps RSI over 3,000 unchanged closes, and ends it at an infinite one."""
+    closes = [10 + (i * 7 % 5) for i in range(40)] + [12.0] * 3000 + [13.0, 12.5]
+    bad = [*closes[:30], float("inf"), *closes[30:60]]
+    start = dt.date(2000, 1, 1)
+    rows = [(t, start + dt.timedelta(days=i), *[float(c)] * 5, 1.0, "x")
+            for t, series in (("flat", closes), ("bad", bad)) for i, c in enumerate(series)]
+    df = spark.createDataFrame(rows, "ticker string, date date, open double, high double, "
+                               "low double, close double, adj_close double, volume double, exchange string")
+    alone = ind.add_indicators(df, ["rsi_14"]).orderBy("ticker", "date").toPandas()
+    every = ind.add_indicators(df).orderBy("ticker", "date").toPandas()
+    for got in (alone, every):
+        flat = got[got.ticker == "flat"].rsi_14.to_numpy()
+        assert np.allclose(flat[40:3040], flat[40], rtol=0, atol=1e-9) and 20 < flat[40] < 80
+        ended = got[got.ticker == "bad"].rsi_14
+        assert ended[:30].notna().sum() == 17 and ended[30:].isna().all()
+    assert np.allclose(alone.rsi_14, every.rsi_14, equal_nan=True)

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tickframe.constants import EPS, INDICATOR_COLUMNS, KEY, LABEL_CLIP, TARGET, TIME
 from tickframe.functions.numeric import clip, finite_or_null, ratio
-from tickframe.operators.recurrence import Recurrence, add_recurrences, block_length, with_blocks
+from tickframe.operators.recurrence import (
+    BLOCK, Recurrence, add_recurrences, block_length, with_blocks)
 
 RN, C, H, L_, V, C1 = "_rn", "_c", "_h", "_l", "_v", "_c1"
 _HELPERS = [RN, C, H, L_, V, C1]
@@ -101,20 +102,30 @@ def rsi_specs(n: int = 14) -> list[Recurrence]:
     """Wilder-smoothed gains and losses (alpha = 1/n), both seeded with 0 on row 1."""
     r, c, c1 = F.col(RN), F.col(C), F.col(C1)
     diff = c - c1
-    gain = F.when(r == 1, F.lit(0.0)).otherwise(F.greatest(diff, F.lit(0.0)))
-    loss = F.when(r == 1, F.lit(0.0)).otherwise(F.greatest(-diff, F.lit(0.0)))
+    # greatest() skips NULLs, so a missing close must make both NULL.
+    gain = F.when(r == 1, F.lit(0.0)).when(diff.isNotNull(), F.greatest(diff, F.lit(0.0)))
+    loss = F.when(r == 1, F.lit(0.0)).when(diff.isNotNull(), F.greatest(-diff, F.lit(0.0)))
     return [
         Recurrence(out="_rsi_gain", x=gain, alpha=1.0 / n, seed_row=1, seed=gain, show_from=n),
         Recurrence(out="_rsi_loss", x=loss, alpha=1.0 / n, seed_row=1, seed=loss, show_from=n),
     ]
 
 
-def rsi_from_smoothed(df: DataFrame, out: str = "rsi_14") -> DataFrame:
+def rsi_from_smoothed(df: DataFrame, out: str = "rsi_14", key: str = KEY,
+                      time: str = TIME) -> DataFrame:
+    """RSI from the smoothed gains and losses.
+
+    Unchanged closes damp both alike and leave RSI as it is, so it is carried
+    over them; after thousands of such rows both sums are too small to divide.
+    """
     g, lo = F.col("_rsi_gain"), F.col("_rsi_loss")
-    value = (F.when(g.isNull() | lo.isNull(), None)
-             .when(lo == 0, F.lit(100.0))
-             .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)))
-    return df.withColumn(out, finite_or_null(value)).drop("_rsi_gain", "_rsi_loss")
+    w = Window.partitionBy(key).orderBy(*([BLOCK, time] if BLOCK in df.columns else [RN]))
+    value = finite_or_null(F.when(lo == 0, F.lit(100.0)).otherwise(
+        F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)))
+    df = df.withColumn("_rsi_own", F.when((F.col(C) != F.col(C1)) | F.lag(g).over(w).isNull(), value))
+    carried = F.last("_rsi_own", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumn(out, F.when(g.isNotNull() & lo.isNotNull(), carried)).drop(
+        "_rsi_gain", "_rsi_loss", "_rsi_own")
 
 
 def stochastic(df: DataFrame, n: int = 14, d: int = 3, key: str = KEY,
@@ -426,7 +437,7 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
         df = with_blocks(df, RN, block_len)
         df = add_recurrences(df, specs, key, RN, time, block_len)
         if "rsi_14" in need:
-            df = rsi_from_smoothed(df)
+            df = rsi_from_smoothed(df, key=key, time=time)
         if "macd" in need:
             df = macd(df)
         if signal:
