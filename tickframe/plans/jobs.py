@@ -430,8 +430,8 @@ def ingest_audit(spark, tables_dir):
 
 def upsert_files_into_bars(spark, tables_dir):
     """Merges the bars of a file drop into the stored panel; file values win."""
-    ws = Workspace(spark, tables_dir, "upsert_files_into_bars")
-    _, new = _ingest(spark, tables_dir, ws)
+    ws = Workspace(spark, tables_dir, "upsert_files_into_bars", lasting=True)
+    _, new = _ingest(spark, tables_dir, Workspace(spark, tables_dir, "upsert_files_into_bars"))
     panel_root = ws.path("panel")
     stored = read_versioned(spark, panel_root)
     stored = stored if stored is not None else _bars(spark, tables_dir)
@@ -478,7 +478,7 @@ def run_data_stages(spark, tables_dir):
 
 
 def _feed_jobs(spark, tables_dir, job):
-    ws = Workspace(spark, tables_dir, job)
+    ws = Workspace(spark, tables_dir, job, lasting=True)
     return FeedJobs(spark, table_path(tables_dir, "bar_feed"), ws.root), ws
 
 

@@ -80,18 +80,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short stable id of input files: their paths, sizes and modification times."""
+    """Short stable id of input files: paths, sizes and modification times, at any depth."""
     h = hashlib.sha1()
     for p in paths:
         fs, jpath = _hadoop_fs(spark, p)
         if not fs.exists(jpath):
             h.update(f"{p}|missing".encode())
             continue
-        statuses = sorted(
-            (str(s.getPath()), s.getLen(), s.getModificationTime())
-            for s in fs.listStatus(jpath))
-        for s in statuses:
-            h.update(repr(s).encode())
+        files, found = fs.listFiles(jpath, True), []
+        while files.hasNext():
+            s = files.next()
+            found.append((str(s.getPath()), s.getLen(), s.getModificationTime()))
+        h.update(repr(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
