@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tickframe.llm.private import entities, find_private, luhn, sanitise
+from tickframe.llm.private import entities, find_private, luhn, near_words, sanitise
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -49,3 +49,11 @@ def test_disclosing_words_and_odd_rows(docs):
     clean = find_private(docs(rows)).join(docs(rows), "doc_id").where("doc_id = 1").select(sanitise("text", F.col("spans")).alias("text")).first().text
     assert clean == "Please ask  about number 1 or write to [email] for more words of text"
     assert find_private(docs([])).collect() == []
+
+
+def test_words_near_many_entities_lie_outside_all_of_them():
+    # Made-up addresses, so many that comparing each word with each of them would take minutes.
+    text = "call " + " ".join(f"u{i}@a.com or +1 555 0100 {i:04d} x" for i in range(20_000))
+    found = entities(text)
+    near = near_words(text, found)
+    assert {n["term"] for n in near} == {"call", "or", "x"}

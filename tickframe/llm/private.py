@@ -11,6 +11,7 @@ entity almost always, else generalised.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -70,14 +71,21 @@ def entities(text: str) -> list[tuple[str, int, int, str]]:
 
 def near_words(text: str, found: list[tuple[str, int, int, str]]) -> list[dict]:
     """Words near each entity, outside all entities."""
-    out, taken = [], [(a, b) for _, a, b, _ in found]
+    taken: list[tuple[int, int]] = []  # in order, without overlaps
+    for start, end in sorted((a, b) for _, a, b, _ in found):
+        if taken and start < taken[-1][1]:
+            first, last = taken.pop()
+            start, end = first, max(end, last)
+        taken.append((start, end))
+    ends, out = [end for _, end in taken], []
     for _, start, end, entity in found:
-        before = text[max(0, start - 40 * CONTEXT_WORDS):start]
-        sides = [(start - len(before), list(WORD.finditer(before))[-CONTEXT_WORDS:]), (end, list(WORD.finditer(text[end:end + 40 * CONTEXT_WORDS]))[:CONTEXT_WORDS])]
+        first = max(0, start - 40 * CONTEXT_WORDS)
+        sides = [(first, list(WORD.finditer(text[first:start]))[-CONTEXT_WORDS:]), (end, list(WORD.finditer(text[end:end + 40 * CONTEXT_WORDS]))[:CONTEXT_WORDS])]
         for offset, words in sides:
             for m in words:
                 a, b = offset + m.start(), offset + m.end()
-                if not any(a < y and x < b for x, y in taken):
+                after = bisect_right(ends, a)  # the first entity that ends behind the word's start
+                if after == len(taken) or taken[after][0] >= b:
                     out.append({"entity": entity, "term": m[0].lower(), "start": a, "end": b})
     return out
 
