@@ -128,3 +128,17 @@ def test_no_kept_file_fails(spark):
     ex = spark.createDataFrame([("nasdaq", 2)], "code string, priority int")
     with pytest.raises(ingest.NoFileKept):
         ingest.require_kept(ingest.file_statuses(pf, ex))
+
+
+def test_directory_reads_like_the_table(spark, tmp_path):
+    from tickframe.sources.price_directory import read_price_directory
+
+    # Made-up file names, some with characters that patterns or hidden files use.
+    names = ["nyse/csv/_A.csv", "nyse/csv/.b.csv", "nyse/csv/C[1] %20#x.csv", "nyse/csv/empty.csv", "nyse/other/D.csv", "nyse/csv/E.txt", "otc/csv/F.csv"]
+    for name in names:
+        (tmp_path / "a root" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "a root" / name).write_bytes(b"" if "empty" in name else f"Date\r\n{name}\n".encode())
+    venues = spark.createDataFrame([("nyse", 1), ("nasdaq", 2), ("otc", None)], "code string, priority int")
+    for root in (str(tmp_path / "a root"), f"file://{tmp_path}/a root"):
+        got = {r["path"]: r["body"] for r in read_price_directory(root, venues).collect()}
+        assert got == {n: "" if "empty" in n else f"Date\r\n{n}\n" for n in names[:4]}

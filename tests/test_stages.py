@@ -34,7 +34,7 @@ def test_history_length_boundaries(spark, n, features, labeled):
 
 def test_170_bars_give_90_samples(spark):
     labeled = build_labels(build_features(clean_bars(spark, 170)))
-    samples = ds.build_dataset(labeled, checkpoint=False)
+    samples = ds.build_dataset(labeled)
     assert samples.count() == 90
 
 
@@ -211,3 +211,42 @@ def test_feature_drift_against_numpy(spark):
         assert out[year]["rows"] == 2000
         assert out[year]["median"] == pytest.approx(np.median(part), abs=0.01)
         assert out[year]["median_shift"] == pytest.approx((np.median(part) - med) / iqr, abs=0.01)
+
+
+def test_sorted_table_lists_its_files(spark, tmp_path):
+    from tickframe.operators import series
+    from tickframe.plans.reports import sorted_file_ranges
+
+    df = spark.range(500).selectExpr("concat('T', id % 7) ticker", "date_add(date'2000-01-01', cast(id as int)) date")
+    series.sort_bars(df).write.option("maxRecordsPerFile", 60).parquet(str(tmp_path / "t"))
+    files = sorted_file_ranges(spark.read.parquet(str(tmp_path / "t"))).orderBy("file_no").collect()
+    assert [f["file_no"] for f in files] == list(range(len(files))) and len(files) >= 9
+    assert sum(f["rows"] for f in files) == 500
+    for a, b in zip(files, files[1:]):
+        assert (a["last_ticker"], a["last_date"]) < (b["first_ticker"], b["first_date"])
+
+
+def test_split_loading_checks_its_samples(spark):
+    schema = "sample_id long, x array<array<float>>, y float, split string"
+    df = spark.createDataFrame([(0, [[1.0, 2.0]], 0.1, "train"), (1, None, 0.1, "val"), (2, [[1.0, 2.0]], 0.3, "train")], schema)
+    train = ds.read_split(df)
+    assert train.count() == 2 and train.columns == ["sample_id", "x", "y"]
+    assert train.schema["x"].metadata["width"] == 2
+    assert ds.read_split(df, "test").count() == 0
+    for bad in ("val", "holdout"):
+        with pytest.raises(ValueError):
+            ds.read_split(df, bad)
+
+
+def test_newest_window_is_the_last_rows(spark):
+    df = spark.createDataFrame([("A", dt.date(2020, 1, i), float(i)) for i in range(1, 9)] + [("B", dt.date(2020, 1, 1), 1.0)], "ticker string, date date, v double")
+    got = ds.newest_windows(df, 3, ["v"]).collect()
+    assert [(r["ticker"], r["x"]) for r in got] == [("A", [[6.0], [7.0], [8.0]])]
+
+
+def test_global_numbering_over_many_partitions(spark):
+    from tickframe.operators.positions import global_positions
+
+    df = spark.range(3000).selectExpr("id * 7919 % 3000 v").selectExpr("v", "floor(v / 11) b")
+    got = global_positions(df, ["b"], ["v"], keep_total="n").collect()
+    assert len(got) == 3000 and all(r["position"] == r["v"] and r["n"] == 3000 for r in got)

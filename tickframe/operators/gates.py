@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tickframe.constants import KEY, MIN_DATE, PRICE_VOLUME_COLUMNS, TIME
 from tickframe.functions.numeric import is_finite
 
+# Largest table of series names that is sent to every executor.
+BROADCAST_BYTES = 100_000_000
+
 
 def filter_since(df: DataFrame, min_date: str = MIN_DATE, time: str = TIME) -> DataFrame:
     """Keeps rows dated on or after ``min_date``; NULL dates go too. Pushed into the scan."""
@@ -89,15 +92,14 @@ def keep_series(df: DataFrame, per_series_ok: Column, key: str = KEY) -> DataFra
 
     ``per_series_ok`` is an aggregate expression (for example ``count(*) >= n``).
     The per-series table is built with map-side partial aggregation and joined
-    back as a semi-join, broadcast once its size is checked; the rows themselves
-    never move, so a series holding a large share of all rows does not land in
-    one task. Use the window gates instead next to per-series windows, where
+    back as a semi-join, broadcast if it has at most ``BROADCAST_BYTES``; the rows
+    themselves then never move, so a series holding a large share of all rows does
+    not land in one task. Use the window gates instead next to per-series windows, where
     the rows are already partitioned by series.
     """
-    from tickframe.operators.positions import join_small
-
-    good = df.groupBy(key).agg(per_series_ok.alias("_ok")).where("_ok").select(key)
-    return join_small(df, good, [key], "left_semi")
+    good = df.groupBy(key).agg(per_series_ok.alias("_ok")).where("_ok").select(key).checkpoint()
+    size = good.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 16)).first()[0] or 0
+    return df.join(F.broadcast(good) if size <= BROADCAST_BYTES else good, key, "left_semi")
 
 
 def keep_min_rows_joined(df: DataFrame, n: int, key: str = KEY) -> DataFrame:

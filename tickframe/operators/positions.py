@@ -2,9 +2,10 @@
 
 An unpartitioned ``row_number()`` sends the whole table to a single task.
 Here rows are first grouped into buckets that are contiguous in the target
-order (a ticker, a date, a hash prefix). Only the bucket sizes - one row per
-bucket - are ordered globally to get each bucket's starting offset; the rows
-are then numbered inside their bucket and shifted by that offset.
+order (a ticker, a date, a hash prefix). The bucket sizes - one row per
+bucket - are range-partitioned and summed up inside their partition; only the
+partitions' totals are ordered globally. That gives each bucket's starting
+offset; the rows are then numbered inside their bucket and shifted by it.
 """
 
 from __future__ import annotations
@@ -12,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket-offset table up to this many rows is broadcast; larger ones are joined.
-BROADCAST_ROWS = 2_000_000
-
 
 def bucket_offsets(df: DataFrame, buckets: list[str], size: Column | None = None) -> DataFrame:
     """One row per bucket: its size, the rows before it (``_offset``) and the total (``_total``).
@@ -23,27 +21,25 @@ def bucket_offsets(df: DataFrame, buckets: list[str], size: Column | None = None
     """
     size = size if size is not None else F.count(F.lit(1))
     counts = df.groupBy(*buckets).agg(size.cast("long").alias("_size"))
-    ordered = Window.orderBy(*buckets)
-    return counts.withColumns({
-        "_offset": F.coalesce(
-            F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "_total": F.sum("_size").over(Window.partitionBy()),
-    })
-
-
-def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Joins a small derived table, broadcasting it only after checking its row count."""
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return df.join(side, on, how)
+    # The checkpoint fixes which partition a bucket is in.
+    counts = counts.repartitionByRange(*buckets).withColumn(
+        "_part", F.spark_partition_id()).checkpoint()
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("_part").agg(F.sum("_size").alias("_part_size"))
+    parts = parts.select(  # one row for each partition of the bucket sizes
+        "_part", F.coalesce(F.sum("_part_size").over(before.orderBy("_part")), F.lit(0)).alias("_before"),
+        F.sum("_part_size").over(Window.partitionBy()).alias("_total"))
+    inside = F.sum("_size").over(before.partitionBy("_part").orderBy(*buckets))
+    counts = counts.withColumn("_inside", F.coalesce(inside, F.lit(0)))
+    return counts.join(F.broadcast(parts), "_part").select(
+        *buckets, "_size", (F.col("_before") + F.col("_inside")).alias("_offset"), "_total")
 
 
 def global_positions(df: DataFrame, buckets: list[str], order: list[Column | str],
                      out: str = "position", keep_total: str | None = None) -> DataFrame:
     """0-based position of each row in the order (buckets..., order...)."""
     offsets = bucket_offsets(df, buckets).select(*buckets, "_offset", "_total")
-    df = join_small(df, offsets, buckets)
+    df = df.join(offsets, buckets)
     rn = F.row_number().over(Window.partitionBy(*buckets).orderBy(*order))
     df = df.withColumn(out, (F.col("_offset") + rn - 1).cast("long"))
     if keep_total:

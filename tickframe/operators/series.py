@@ -27,13 +27,11 @@ def feature_columns(df: DataFrame, target: str = TARGET) -> list[str]:
             if isinstance(f.dataType, NumericType) and f.name != target]
 
 
-def sort_bars(df: DataFrame, partitions: int | None = None, key: str = KEY,
-              time: str = TIME) -> DataFrame:
-    """Range-partitions by ticker and sorts each partition by (ticker, date), missing dates
-    last, so written files hold contiguous tickers and their min / max statistics let
-    readers skip files. Meant for sinks, not between stages."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, key).sortWithinPartitions(key, F.asc_nulls_last(time))
+def sort_bars(df: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
+    """Sorts by (ticker, date), missing dates last, so written files hold consecutive rows
+    and their min / max statistics let readers of one ticker skip files. Meant for sinks,
+    not between stages."""
+    return df.orderBy(key, F.asc_nulls_last(time))
 
 
 def union_sources(dfs: list[DataFrame]) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.constants import (
-    FEATURE_COLUMNS, KEY, LABELED_COLUMNS, LOOKBACK, MIN_DATASET_ROWS, TARGET, TIME,
+    FEATURE_COLUMNS, KEY, LABELED_COLUMNS, LOOKBACK, MIN_DATASET_ROWS, SPLITS, TARGET, TIME,
     TRAIN_SHARE, VAL_SHARE,
 )
 from tickframe.operators.gates import all_finite, drop_non_finite_series, keep_min_rows
-from tickframe.operators.positions import bucket_offsets, join_small
+from tickframe.operators.positions import bucket_offsets
 from tickframe.operators.scaler import (
     apply_robust_scaler, fit_robust_scaler, fit_robust_scaler_approx,
 )
@@ -61,30 +61,39 @@ def lookback_samples(scaled: DataFrame, lookback: int = LOOKBACK,
     """One sample per row i > lookback of each ticker: x = scaled rows i-lookback .. i-1.
 
     Sample ids follow (ticker, date): each ticker's first id comes from a
-    per-ticker offset table (one row per ticker, broadcast after a size
-    check), so the wide rows are never shuffled for numbering.
+    per-ticker offset table.
     """
     per_ticker = F.greatest(F.count(F.lit(1)) - F.lit(lookback), F.lit(0))
     offsets = bucket_offsets(scaled, [KEY], per_ticker).select(KEY, "_offset", "_total")
     w = Window.partitionBy(KEY).orderBy(TIME)
-    df = join_small(scaled, offsets, [KEY]).withColumn("_rn", F.row_number().over(w))
-    window_x = F.collect_list(F.array(*[F.col(c) for c in cols])).over(
-        w.rowsBetween(-lookback, -1))
+    df = scaled.join(offsets, KEY).withColumn("_rn", F.row_number().over(w))
+    window_x = F.collect_list(F.array(*cols)).over(w.rowsBetween(-lookback, -1))
     df = df.withColumn("x", window_x).where(F.col("_rn") > lookback)
     df = df.withColumn("sample_id", (F.col("_offset") + F.col("_rn") - lookback - 1).cast("long"))
     df = df.withColumn("split", split_of("sample_id", "_total", train, val))
     return df.select("sample_id", KEY, TIME, "x", F.col(TARGET).cast("float").alias("y"), "split")
 
 
+def newest_windows(scaled: DataFrame, lookback: int = LOOKBACK,
+                   cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """``x`` of each ticker's last ``lookback`` rows, whose next return isn't known yet."""
+    w = Window.partitionBy(KEY).orderBy(TIME)
+    window_x = F.collect_list(F.array(*cols)).over(w.rowsBetween(1 - lookback, 0))
+    df = scaled.select(KEY, window_x.alias("x"), F.lead(F.lit(1)).over(w).alias("_next"))
+    return df.where(F.col("_next").isNull() & (F.size("x") == lookback)).drop("_next")
+
+
+def scaled_rows(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
+                approximate: bool = False) -> DataFrame:
+    """The labeled rows that samples are cut from, robustly scaled."""
+    rows = scaler_input(labeled, min_rows).checkpoint()
+    return scale_labeled(rows, fit_scaler(rows, approximate))
+
+
 def build_dataset(labeled: DataFrame, lookback: int = LOOKBACK, min_rows: int = MIN_DATASET_ROWS,
-                  approximate: bool = False, checkpoint: bool = True) -> DataFrame:
+                  approximate: bool = False) -> DataFrame:
     """Samples (sample_id, ticker, date, x, y, split) from the labeled table."""
-    rows = scaler_input(labeled, min_rows)
-    if checkpoint:
-        rows = rows.checkpoint()
-    stats = fit_scaler(rows, approximate)
-    scaled = scale_labeled(rows, stats)
-    return lookback_samples(scaled, lookback)
+    return lookback_samples(scaled_rows(labeled, min_rows, approximate), lookback)
 
 
 def dataset_trace(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
@@ -110,8 +119,18 @@ def dataset_trace(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
                       postc.alias("non_finite_post_scale"), windows.alias("windows"))
 
 
-def read_split(spark, path: str, split: str):
-    """One split of a written sample table and its input width (values per step)."""
-    df = spark.read.parquet(path).where(F.col("split") == split)
-    first = df.select(F.size(F.col("x")[0]).alias("w")).limit(1).collect()
-    return df, (first[0]["w"] if first else None)
+def read_split(samples: DataFrame, split: str = "train") -> DataFrame:
+    """``sample_id``, ``x`` and ``y`` of one split of a written sample table.
+
+    The table is partitioned by split, so only that split's files are read. Fails
+    for an unknown split, or if a sample lacks its input or target. The metadata
+    of column ``x`` has the input ``width`` (values per step), null without samples.
+    """
+    if split not in SPLITS:
+        raise ValueError(f"split must be one of {SPLITS}, not {split!r}")
+    rows = samples.where(F.col("split") == split)
+    found = rows.agg(F.count_if(F.col("x").isNull() | F.col("y").isNull()).alias("lacking"),
+                     F.max(F.size(F.get("x", F.lit(0)))).alias("width")).first()
+    if found["lacking"]:
+        raise ValueError(f"{found['lacking']} samples of split {split} lack their input or target")
+    return rows.select("sample_id", F.col("x").alias("x", metadata={"width": found["width"]}), "y")

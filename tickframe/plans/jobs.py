@@ -9,12 +9,16 @@ result; jobs that must persist a table write it under the shared work folder
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.constants import BAR_COLUMNS, KEY, PRICE_VOLUME_COLUMNS, TARGET, TIME
-from tickframe.operators import forecast, gates, indicators, metrics, profile, splits
+from tickframe.constants import (
+    BAR_COLUMNS, FEATURE_COLUMNS, KEY, PRICE_VOLUME_COLUMNS, TARGET, TIME,
+)
+from tickframe.operators import (
+    forecast, gates, indicators, metrics, profile, ranking, splits, walk_forward,
+)
+from tickframe.operators.series import sort_bars
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
 from tickframe.plans.features import annotated_features, features_from_annotated
@@ -22,6 +26,7 @@ from tickframe.plans.features import build_features as features_of
 from tickframe.plans.labels import build_labels as labels_of, with_raw_label
 from tickframe.plans.workspace import Workspace
 from tickframe.sources import bar_files
+from tickframe.sources.price_directory import read_price_directory
 from tickframe.sources.tables import read_table, read_versioned, table_path, write_new_version
 from tickframe.streaming.feed import FeedJobs, merge_feed_into_bars
 
@@ -191,6 +196,11 @@ class PanelStages:
         reports.assert_no_violations(reports.invariant_violations(labeled))
         return labeled
 
+    def sample_index(self) -> DataFrame:
+        """The samples without their windows."""
+        index = ds.lookback_samples(ds.scaled_rows(self.labeled())).drop("x")
+        return self.ws.write(index, "sample_index")
+
     def samples(self, labeled: DataFrame | None = None) -> DataFrame:
         labeled = labeled if labeled is not None else self.labeled()
         samples = self.ws.write(ds.build_dataset(labeled), "samples", ["split"])
@@ -237,8 +247,32 @@ def scale_features(spark, tables_dir):
     return ds.scale_labeled(rows, ds.fit_scaler(rows))
 
 
+def load_split(spark, tables_dir, split: str = "train"):
+    """Input windows and targets of one split of the table that ``build_dataset`` writes.
+
+    The table is built first if it isn't there yet for this input.
+    """
+    stages = PanelStages(spark, tables_dir, "build_dataset")
+    samples = spark.read.parquet(stages.ws.path("samples")) if stages.ws.done("samples") \
+        else stages.samples()
+    return ds.read_split(samples, split)
+
+
+def publish_sorted_features(spark, tables_dir):
+    """Writes the feature table sorted by ticker and date and lists the ranges of its files."""
+    stages = PanelStages(spark, tables_dir, "publish_sorted_features")
+    return reports.sorted_file_ranges(
+        stages.ws.write(sort_bars(stages.features()), "sorted_features"))
+
+
+def rank_features(spark, tables_dir):
+    """Per feature: how well its daily ranking of tickers agrees with that of their next returns."""
+    labeled = PanelStages(spark, tables_dir, "rank_features").labeled()
+    return ranking.rank_features(labeled, FEATURE_COLUMNS, TARGET)
+
+
 def _samples(spark, tables_dir, job):
-    return PanelStages(spark, tables_dir, job).samples()
+    return PanelStages(spark, tables_dir, job).sample_index()
 
 
 def chronological_split(spark, tables_dir):
@@ -403,20 +437,26 @@ def classify_bar_files(spark, tables_dir):
     return ingest.file_statuses(*_file_drop(spark, tables_dir))
 
 
-def _ingest(spark, tables_dir, ws: Workspace) -> tuple[DataFrame, DataFrame]:
-    files, venues = _file_drop(spark, tables_dir)
-    lines = ingest.parsed(files, venues).persist(StorageLevel.MEMORY_AND_DISK)
-    statuses = ws.write(ingest.file_statuses(files, venues, lines), "files")
+def _ingest(files: DataFrame, venues: DataFrame, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Writes and returns the per-file statuses and the bars of the files that are kept.
+
+    Only kept files are parsed a second time, so parsed lines are never stored.
+    """
+    statuses = ws.write(ingest.file_statuses(files, venues), "files")
     ingest.require_kept(statuses)
-    bars = ws.write(ingest.ingest_bars(files, venues, statuses, lines), "bars")
-    lines.unpersist()
-    return statuses, bars
+    kept = files.join(statuses.where("status = 'kept'").select("path"), "path", "left_semi")
+    return statuses, ws.write(ingest.ingest_bars(kept, venues, statuses), "bars")
+
+
+def ingest_directory(spark, root: str, exchanges: DataFrame, out: Workspace) -> DataFrame:
+    """The clean bar table of a directory tree of price files, ``<root>/<venue>/csv/<stem>.csv``."""
+    return _ingest(read_price_directory(root, exchanges), exchanges, out)[1]
 
 
 def ingest_bar_files(spark, tables_dir):
     """The clean bar table of a file drop, written with its per-file status table."""
     ws = Workspace(spark, tables_dir, "ingest_bar_files")
-    statuses, bars = _ingest(spark, tables_dir, ws)
+    statuses, bars = _ingest(*_file_drop(spark, tables_dir), ws)
     ws.write(bar_files.audit(statuses, bars), "audit")
     return bars
 
@@ -424,14 +464,15 @@ def ingest_bar_files(spark, tables_dir):
 def ingest_audit(spark, tables_dir):
     """Files scanned, skipped and short; tickers, rows and date range of the bar table."""
     ws = Workspace(spark, tables_dir, "ingest_audit")
-    statuses, bars = _ingest(spark, tables_dir, ws)
+    statuses, bars = _ingest(*_file_drop(spark, tables_dir), ws)
     return bar_files.audit(statuses, bars)
 
 
 def upsert_files_into_bars(spark, tables_dir):
     """Merges the bars of a file drop into the stored panel; file values win."""
     ws = Workspace(spark, tables_dir, "upsert_files_into_bars", lasting=True)
-    _, new = _ingest(spark, tables_dir, Workspace(spark, tables_dir, "upsert_files_into_bars"))
+    _, new = _ingest(*_file_drop(spark, tables_dir),
+                     Workspace(spark, tables_dir, "upsert_files_into_bars"))
     panel_root = ws.path("panel")
     stored = read_versioned(spark, panel_root)
     stored = stored if stored is not None else _bars(spark, tables_dir)
@@ -446,9 +487,8 @@ def run_data_stages(spark, tables_dir):
     restart after a stop only runs the unfinished stages.
     """
     ws = Workspace(spark, tables_dir, "run_data_stages")
-    files, venues = _file_drop(spark, tables_dir)
     if not ws.done("bars"):
-        _ingest(spark, tables_dir, ws)
+        _ingest(*_file_drop(spark, tables_dir), ws)
     bars = spark.read.parquet(ws.path("bars"))
     features = ws.write_once(lambda: features_of(bars), "features")
 
@@ -519,6 +559,33 @@ def upsert_feed_into_bars(spark, tables_dir):
     return read_versioned(spark, panel_root)
 
 
+def refresh_features(spark, tables_dir):
+    """Merges the feed into the bar panel and recomputes the features of changed tickers.
+
+    The feature table is written before the panel. A run stopped in between
+    leaves the old panel, so the next one finds the same changes again.
+    """
+    jobs_, ws = _feed_jobs(spark, tables_dir, "refresh_features")
+    final = jobs_.final_bars()
+    panel_root, features_root = ws.path("panel"), ws.path("features")
+    panel = read_versioned(spark, panel_root)
+    panel = (panel if panel is not None else _bars(spark, tables_dir)).select(*BAR_COLUMNS)
+    if read_versioned(spark, features_root) is None:
+        write_new_version(features_of(panel), features_root)
+    features = read_versioned(spark, features_root)
+    merged = merge_feed_into_bars(panel, final)
+    fed = final.select(KEY, F.col("trade_date").alias(TIME))
+    changed = merged.join(fed, [KEY, TIME], "left_semi").subtract(panel).select(KEY).distinct()
+    changed = changed.checkpoint()
+    if changed.isEmpty():
+        return features
+    fresh = features_of(merged.join(changed, KEY, "left_semi"))
+    write_new_version(features.join(changed, KEY, "left_anti").select(*fresh.columns)
+                      .unionByName(fresh), features_root)
+    write_new_version(merged, panel_root)
+    return read_versioned(spark, features_root)
+
+
 # ---------------------------------------------------------------- forecasting
 
 
@@ -534,18 +601,57 @@ def fit_forecaster(spark, tables_dir):
     return forecast.forecast(model, samples)
 
 
-def score_sequences(spark, tables_dir, hidden: int = 32, layers: int = 2, seed: int = 0):
+def trained_weights(spark, tables_dir) -> dict:
+    """Weights of the epoch with the lowest validation error that training saved for this input.
+
+    Trains first if no run has finished yet.
+    """
+    ws = Workspace(spark, tables_dir, "train_sequence_model")
+    log = spark.read.parquet(ws.path("log")) if ws.done("log") \
+        else train_sequence_model(spark, tables_dir)
+    best = log.orderBy(F.asc_nulls_last("val_mae"), "epoch").first()
+    return forecast.load_weights(spark, f"{ws.path('weights')}/epoch={best['epoch']}")
+
+
+def score_sequences(spark, tables_dir, weights_path: str | None = None):
     """Stacked-LSTM forecasts for every lookback sample.
 
-    Scores with the given architecture and a seeded initial weight set; pass
-    trained weights to :func:`tickframe.operators.forecast.score_sequences` to
-    score a trained model.
+    The network's size is that of the saved weights at ``weights_path``, by
+    default the best epoch that training saved.
     """
+    weights = forecast.load_weights(spark, weights_path) if weights_path \
+        else trained_weights(spark, tables_dir)
     samples = PanelStages(spark, tables_dir, "score_sequences").samples()
-    weights = forecast.init_lstm_weights(30, hidden, layers, seed)
     return forecast.score_sequences(samples, weights)
 
 
+def forecast_next_day(spark, tables_dir):
+    """Every ticker's next return and the held-out test samples, forecast by the best trained network."""
+    weights = trained_weights(spark, tables_dir)
+    stages = PanelStages(spark, tables_dir, "forecast_next_day")
+    features = stages.features()
+    scaled = stages.ws.write(ds.scaled_rows(stages.labeled(features)), "scaled")
+    tests = ds.lookback_samples(scaled).where("split = 'test'").select(KEY, TIME, "y", "x")
+    last = features.groupBy(KEY).agg(F.max(TIME).alias(TIME))
+    newest = ds.newest_windows(scaled).join(last, KEY).withColumn("y", F.lit(None).cast("float"))
+    return forecast.score_windows(tests.unionByName(newest), weights)
+
+
+def walk_forward_forecast(spark, tables_dir):
+    """Each calendar year's samples, forecast by a model that learned from earlier years alone."""
+    stages = PanelStages(spark, tables_dir, "walk_forward_forecast")
+    features = stages.features()
+    labeled = stages.labeled(features)
+    tickers = ds.scaled_rows(labeled).select(KEY).distinct()
+    # A label is known on its ticker's next feature row; after the last labeled row that is the last one.
+    last = features.groupBy(KEY).agg(F.max(TIME).alias("_last"))
+    following = F.lead(TIME).over(Window.partitionBy(KEY).orderBy(TIME))
+    rows = labeled.join(tickers, KEY, "left_semi").join(last, KEY) \
+        .withColumn("known", F.year(F.coalesce(following, "_last")))
+    samples = stages.ws.write(walk_forward.window_inputs(rows, "known"), "window_inputs")
+    return walk_forward.walk_forward(samples, "known")
+
+
 def feature_drift(spark, tables_dir):
     """Per feature and year: median, IQR and the median's shift from the global scaler."""
     rows = _scaler_rows(spark, tables_dir, "feature_drift").checkpoint()
@@ -557,5 +663,6 @@ def train_sequence_model(spark, tables_dir, epochs: int = 10, hidden: int = 32,
     validating each epoch; weights of every epoch are saved, the best kept ones marked."""
     stages = PanelStages(spark, tables_dir, "train_sequence_model")
     samples = stages.samples()
-    return forecast.train_sequence_model(samples, stages.ws.path("weights"), epochs=epochs,
-                                         hidden=hidden, layers=layers)
+    log = forecast.train_sequence_model(samples, stages.ws.path("weights"), epochs=epochs,
+                                        hidden=hidden, layers=layers)
+    return stages.ws.write(log, "log")

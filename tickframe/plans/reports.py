@@ -9,7 +9,7 @@ per-ticker outcome report are aggregations of that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.constants import FEATURE_COLUMNS, KEY, LABEL_CLIP, LOOKBACK, SPLITS, TARGET, TIME
@@ -78,14 +78,18 @@ def label_stats(labeled: DataFrame, clip_at: float = LABEL_CLIP) -> DataFrame:
         F.min(TIME).alias("min_date"), F.max(TIME).alias("max_date"))
 
 
-def split_summary(samples: DataFrame) -> DataFrame:
-    """Per split: samples, tickers, date span, window shape and label mean / spread."""
+def split_summary(samples: DataFrame, lookback: int = LOOKBACK,
+                  width: int = len(FEATURE_COLUMNS)) -> DataFrame:
+    """Per split: samples, tickers, date span, window shape and label mean / spread.
+
+    The windows themselves aren't read: all have ``lookback`` steps of ``width`` values.
+    """
     y = F.col("y").cast("double")
     per = samples.groupBy("split").agg(
         F.count(F.lit(1)).alias("samples"), F.count_distinct(KEY).alias("tickers"),
         F.min(TIME).alias("min_date"), F.max(TIME).alias("max_date"),
-        F.max(F.size("x")).cast("int").alias("lookback"),
-        F.max(F.size(F.col("x")[0])).cast("int").alias("input_width"),
+        F.max(F.lit(lookback)).alias("lookback"),
+        F.max(F.lit(width)).alias("input_width"),
         F.avg(y).alias("y_mean"), F.stddev_samp(y).alias("y_std"))
     names = samples.sparkSession.createDataFrame([(s,) for s in SPLITS], "split string")
     out = names.join(per, "split", "left")
@@ -94,6 +98,17 @@ def split_summary(samples: DataFrame) -> DataFrame:
                       "min_date", "max_date", "lookback", "input_width", "y_mean", "y_std")
 
 
+def sorted_file_ranges(table: DataFrame) -> DataFrame:
+    """One row per file of a table written in (ticker, date) order: its place, rows and range."""
+    key = F.struct(KEY, TIME)
+    files = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(key).alias("first"), F.max(key).alias("last"))
+    place = F.row_number().over(Window.orderBy("first")) - 1  # one row for each file
+    return files.select(place.alias("file_no"), "rows",
+                        *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last")
+                          for c in (KEY, TIME)])
+
+
 RULES = ["label_not_finite", "label_out_of_range", "close_not_positive", "x_not_finite",
          "y_not_finite", "x_bad_shape", "split_unknown"]
 
