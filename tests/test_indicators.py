@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickframe.operators import indicators as ind
-from tickframe.operators.recurrence import add_recurrences
 
 
 def bars(spark, closes, ticker="T", volumes=None, start=dt.date(2000, 1, 3)):
@@ -41,26 +40,40 @@ HAND = [10, 11, 11, 9, 12]
 
 
 def test_hand_vectors_period_three(spark):
-    df = ind.with_series_helpers(bars(spark, HAND))
-    df = ind.sma(df, 3, out="sma")
-    df = ind.stochastic(df, n=3)
-    df = ind.bollinger_bands(df, n=3)
-    df = ind.on_balance_volume(df)
-    df = ind.money_flow_index(df, n=3)
-    df = ind.volume_price_trend(df)
-    df = add_recurrences(df, [ind.ema_spec(3, "ema"), *ind.rsi_specs(3), ind.atr_spec(3)],
-                         "ticker", ind.RN)
-    df = ind.rsi_from_smoothed(df, "rsi")
-    df = ind.clipped_label(df)
-    approx(column(df, "sma"), [None, None, 10.666667, 10.333333, 10.666667])
-    approx(column(df, "ema"), [None, None, 10.75, 9.875, 10.9375])
-    approx(column(df, "rsi"), [None, None, 100, 18.181818, 71.2])
-    approx(column(df, "atr_3"), [None, None, 2, 2.333333, 2.888889])
-    approx(column(df, "stoch_k"), [None, None, 66.666667, 25, 80])
-    approx(column(df, "bollinger_h"), [None, None, 11.609476, 12.218951, 13.161105])
-    approx(column(df, "obv"), [100, 300, 600, 200, 700])
-    approx(column(df, "mfi"), [None, None, 100, 37.931034, 62.5])
-    approx(column(df, "vpt"), [None, 20, 20, -52.727273, 113.939394])
+    three = ind.Periods(fast=2, slow=3, signal=2, stochastic=3, stochastic_mean=2, change=3,
+                        bollinger=3, money_flow=3, volume=3)
+    names = ["sma_3", "ema_3", "macd", "macd_signal", "rsi_3", "atr_3", "stoch_k", "stoch_d", "roc",
+             "bollinger_h", "bollinger_l", "bollinger_w", "obv", "mfi", "vpt", "return_1d", "log_return",
+             "volatility_3", "price_range_pct", "volume_delta", "volume_z"]
+    df = ind.add_indicators(bars(spark, HAND), names, periods=three)
+    assert set(df.columns) == {*bars(spark, HAND).columns, *names}
+    got = df.orderBy("date").toPandas().astype(object)
+    got = {n: [None if v != v or v is None else v for v in got[n]] for n in names}
+    approx(got["sma_3"], [None, None, 10.666667, 10.333333, 10.666667])
+    approx(got["ema_3"], [None, None, 10.75, 9.875, 10.9375])
+    approx(got["macd"], [None, None, 0.138889, -0.245370, 0.272377])
+    approx(got["macd_signal"], [None, None, None, -0.117284, 0.142490])
+    approx(got["rsi_3"], [None, None, 100, 18.181818, 71.2])
+    approx(got["atr_3"], [None, None, 2, 2.333333, 2.888889])
+    approx(got["stoch_k"], [None, None, 66.666667, 25, 80])
+    approx(got["stoch_d"], [None, None, None, 45.833333, 52.5])
+    approx(got["roc"], [None, None, None, -10, 9.090909])
+    approx(got["bollinger_h"], [None, None, 11.609476, 12.218951, 13.161105])
+    approx(got["bollinger_l"], [None, None, 9.723858, 8.447715, 8.172228])
+    approx(got["bollinger_w"], [None, None, 17.677670, 36.495834, 46.770717])
+    approx(got["obv"], [100, 300, 600, 200, 700])
+    approx(got["mfi"], [None, None, 100, 37.931034, 62.5])
+    approx(got["vpt"], [None, 20, 20, -52.727273, 113.939394])
+    approx(got["return_1d"], [None, 0.1, 0, -0.181818, 0.333333])
+    approx(got["log_return"], [None, 0.095310, 0, -0.200671, 0.287682])
+    approx(got["volatility_3"], [None, None, None, 0.151084, 0.245465])
+    approx(got["price_range_pct"], [0.2, 0.181818, 0.181818, 0.222222, 0.166667])
+    approx(got["volume_delta"], [None, 100, 100, 100, 100])
+    approx(got["volume_z"], [None, None, 1, 1, 1])
+
+
+def test_hand_vector_of_labels(spark):
+    df = ind.clipped_label(ind.with_series_helpers(bars(spark, HAND)))
     approx(column(df, "target_log_return_1d"), [0.095310, 0, -0.2, 0.2, None])
 
 

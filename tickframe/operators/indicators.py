@@ -19,7 +19,9 @@ scan of :mod:`tickframe.operators.recurrence`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,26 @@ def _last(key: str, time: str, n: int) -> Window:
     return _series(key, time).rowsBetween(-(n - 1), 0)
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Rows that indicators use whose names carry no number."""
+
+    fast: int = 12  # of MACD
+    slow: int = 26
+    signal: int = 9
+    stochastic: int = 14
+    stochastic_mean: int = 3
+    change: int = 10
+    bollinger: int = 20
+    money_flow: int = 14
+    volume: int = 20
+
+
+def _numbered(columns: set[str], kind: str) -> dict[str, int]:
+    """The columns named ``kind_N``, and their N."""
+    return {x: int(x[len(kind) + 1:]) for x in sorted(columns) if re.fullmatch(kind + r"_[1-9]\d*", x)}
+
+
 def _running(key: str, time: str) -> Window:
     return _series(key, time).rowsBetween(Window.unboundedPreceding, 0)
 
@@ -71,22 +93,15 @@ def drop_series_helpers(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- trend
 
 
-def sma(df: DataFrame, n: int, out: str | None = None, key: str = KEY,
-        time: str = TIME) -> DataFrame:
-    """Mean of the current and n-1 previous closes, first at row n."""
-    c = F.col(C)
-    return df.withColumn(out or f"sma_{n}", _guarded(F.avg(c), c, _last(key, time, n), n))
-
-
-def ema_spec(n: int, out: str | None = None) -> Recurrence:
+def ema_spec(n: int) -> Recurrence:
     """EMA seeded with the first close; alpha = 2 / (n + 1); visible from row n."""
-    return Recurrence(out=out or f"ema_{n}", x=F.col(C), alpha=2.0 / (n + 1),
+    return Recurrence(out=f"ema_{n}", x=F.col(C), alpha=2.0 / (n + 1),
                       seed_row=1, seed=F.col(C), show_from=n)
 
 
-def macd(df: DataFrame, fast: str = "ema_12", slow: str = "ema_26") -> DataFrame:
+def macd(df: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
     """MACD line: fast EMA minus slow EMA (visible where both are)."""
-    return df.withColumn("macd", finite_or_null(F.col(fast) - F.col(slow)))
+    return df.withColumn("macd", finite_or_null(F.col(f"ema_{fast}") - F.col(f"ema_{slow}")))
 
 
 def macd_signal_spec(n: int = 9, slow: int = 26) -> Recurrence:
@@ -106,46 +121,26 @@ def rsi_specs(n: int = 14) -> list[Recurrence]:
     gain = F.when(r == 1, F.lit(0.0)).when(diff.isNotNull(), F.greatest(diff, F.lit(0.0)))
     loss = F.when(r == 1, F.lit(0.0)).when(diff.isNotNull(), F.greatest(-diff, F.lit(0.0)))
     return [
-        Recurrence(out="_rsi_gain", x=gain, alpha=1.0 / n, seed_row=1, seed=gain, show_from=n),
-        Recurrence(out="_rsi_loss", x=loss, alpha=1.0 / n, seed_row=1, seed=loss, show_from=n),
+        Recurrence(out=f"_rsi_{n}_gain", x=gain, alpha=1.0 / n, seed_row=1, seed=gain, show_from=n),
+        Recurrence(out=f"_rsi_{n}_loss", x=loss, alpha=1.0 / n, seed_row=1, seed=loss, show_from=n),
     ]
 
 
-def rsi_from_smoothed(df: DataFrame, out: str = "rsi_14", key: str = KEY,
+def rsi_from_smoothed(df: DataFrame, n: int = 14, key: str = KEY,
                       time: str = TIME) -> DataFrame:
     """RSI from the smoothed gains and losses.
 
     Unchanged closes damp both alike and leave RSI as it is, so it is carried
     over them; after thousands of such rows both sums are too small to divide.
     """
-    g, lo = F.col("_rsi_gain"), F.col("_rsi_loss")
+    g, lo = F.col(f"_rsi_{n}_gain"), F.col(f"_rsi_{n}_loss")
     w = Window.partitionBy(key).orderBy(*([BLOCK, time] if BLOCK in df.columns else [RN]))
     value = finite_or_null(F.when(lo == 0, F.lit(100.0)).otherwise(
         F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)))
     df = df.withColumn("_rsi_own", F.when((F.col(C) != F.col(C1)) | F.lag(g).over(w).isNull(), value))
     carried = F.last("_rsi_own", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn(out, F.when(g.isNotNull() & lo.isNotNull(), carried)).drop(
-        "_rsi_gain", "_rsi_loss", "_rsi_own")
-
-
-def stochastic(df: DataFrame, n: int = 14, d: int = 3, key: str = KEY,
-               time: str = TIME) -> DataFrame:
-    """%K over n rows (NULL on a flat range) and %D, the mean of d %K values."""
-    w = _last(key, time, n)
-    h, lo, c = F.col(H), F.col(L_), F.col(C)
-    complete = (F.count(h).over(w) == n) & (F.count(lo).over(w) == n) & c.isNotNull()
-    low_n, high_n = F.min(lo).over(w), F.max(h).over(w)
-    k = F.when(complete, F.lit(100.0) * ratio(c - low_n, high_n - low_n))
-    df = df.withColumn("stoch_k", k)
-    kc = F.col("stoch_k")
-    return df.withColumn("stoch_d", _guarded(F.avg(kc), kc, _last(key, time, d), d))
-
-
-def rate_of_change(df: DataFrame, n: int = 10, key: str = KEY, time: str = TIME) -> DataFrame:
-    """100 (close - close n rows back) / close n rows back; NULL when that close is 0."""
-    c = F.col(C)
-    back = F.lag(c, n).over(_series(key, time))
-    return df.withColumn("roc", finite_or_null(F.lit(100.0) * ratio(c - back, back)))
+    return df.withColumn(f"rsi_{n}", F.when(g.isNotNull() & lo.isNotNull(), carried)).drop(
+        f"_rsi_{n}_gain", f"_rsi_{n}_loss", "_rsi_own")
 
 
 # ---------------------------------------------------------------- volatility
@@ -161,111 +156,6 @@ def true_range() -> Column:
     return F.when(r == 1, span).otherwise(full)
 
 
-def atr_spec(n: int = 14, key: str = KEY, time: str = TIME) -> Recurrence:
-    """ATR: row n holds the mean of the first n true ranges, then Wilder smoothing."""
-    tr = true_range()
-    seed = _guarded(F.avg(tr), tr, _last(key, time, n), n)
-    return Recurrence(out=f"atr_{n}", x=tr, alpha=1.0 / n, seed_row=n, seed=seed, show_from=n)
-
-
-def bollinger_bands(df: DataFrame, n: int = 20, k: float = 2.0, key: str = KEY,
-                    time: str = TIME) -> DataFrame:
-    """Mean +- k population deviations of n closes, and the band width in percent of the mean."""
-    w = _last(key, time, n)
-    c = F.col(C)
-    m = _guarded(F.avg(c), c, w, n)
-    s = _guarded(F.stddev_pop(c), c, w, n)
-    df = df.withColumns({"_bb_m": m, "_bb_s": s})
-    m, s = F.col("_bb_m"), F.col("_bb_s")
-    df = df.withColumns({
-        "bollinger_h": finite_or_null(m + F.lit(k) * s),
-        "bollinger_l": finite_or_null(m - F.lit(k) * s),
-    })
-    width = F.lit(100.0) * ratio(F.col("bollinger_h") - F.col("bollinger_l"), m)
-    return df.withColumn("bollinger_w", finite_or_null(width)).drop("_bb_m", "_bb_s")
-
-
-def log_returns(df: DataFrame, eps: float = EPS) -> DataFrame:
-    """return_1d = close / prev - 1 and log_return = ln((close + eps) / (prev + eps))."""
-    r, c, c1 = F.col(RN), F.col(C), F.col(C1)
-    simple = ratio(c, c1) - F.lit(1.0)
-    q = ratio(c + F.lit(eps), c1 + F.lit(eps))
-    return df.withColumns({
-        "return_1d": F.when(r >= 2, finite_or_null(simple)),
-        "log_return": F.when((r >= 2) & (q > 0), finite_or_null(F.ln(q))),
-    })
-
-
-def volatility(df: DataFrame, n: int, key: str = KEY, time: str = TIME) -> DataFrame:
-    """Sample standard deviation of n log returns (not annualised)."""
-    lr = F.col("log_return")
-    return df.withColumn(f"volatility_{n}",
-                         _guarded(F.stddev_samp(lr), lr, _last(key, time, n), n))
-
-
-def price_range_pct(df: DataFrame, eps: float = EPS) -> DataFrame:
-    """(high - low) / (close + eps): a fraction despite the name."""
-    return df.withColumn("price_range_pct",
-                         ratio(F.col(H) - F.col(L_), F.col(C) + F.lit(eps)))
-
-
-# ---------------------------------------------------------------- volume
-
-
-def on_balance_volume(df: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
-    """Running sum of volume signed by the close move; row 1 and flat closes add."""
-    r, c, c1, v = F.col(RN), F.col(C), F.col(C1), F.col(V)
-    signed = F.when(r == 1, v).when(c < c1, -v).otherwise(v)
-    bad = v.isNull() | ((r > 1) & (c.isNull() | c1.isNull()))
-    w = _running(key, time)
-    poisoned = F.max(bad.cast("int")).over(w) > 0
-    return df.withColumn("obv", F.when(~poisoned, finite_or_null(F.sum(signed).over(w))))
-
-
-def money_flow_index(df: DataFrame, n: int = 14, key: str = KEY, time: str = TIME) -> DataFrame:
-    """100 pos / (pos + neg) of typical-price money flow over n rows."""
-    w_series = _series(key, time)
-    tp = (F.col(H) + F.col(L_) + F.col(C)) / F.lit(3.0)
-    df = df.withColumn("_mf_tp", tp)
-    tp, tp1, r, v = F.col("_mf_tp"), F.lag("_mf_tp").over(w_series), F.col(RN), F.col(V)
-    flow = tp * v
-    df = df.withColumns({
-        "_mf_pos": F.when(tp > tp1, flow).otherwise(F.lit(0.0)),
-        "_mf_neg": F.when(tp < tp1, flow).otherwise(F.lit(0.0)),
-        "_mf_ok": (tp.isNotNull() & v.isNotNull() & ((r == 1) | tp1.isNotNull())).cast("int"),
-    })
-    w = _last(key, time, n)
-    pos, neg = F.sum("_mf_pos").over(w), F.sum("_mf_neg").over(w)
-    value = (F.when(F.sum("_mf_ok").over(w) < n, None)
-             .when((pos + neg) == 0, None)
-             .when(neg == 0, F.lit(100.0))
-             .otherwise(F.lit(100.0) * pos / (pos + neg)))
-    return df.withColumn("mfi", finite_or_null(value)).drop("_mf_tp", "_mf_pos", "_mf_neg", "_mf_ok")
-
-
-def volume_price_trend(df: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
-    """Running sum from row 2 of volume * (close / prev close - 1); a bad term ends it."""
-    r, v = F.col(RN), F.col(V)
-    term = finite_or_null(v * (ratio(F.col(C), F.col(C1)) - F.lit(1.0)))
-    bad = (r >= 2) & term.isNull()
-    w = _running(key, time)
-    poisoned = F.max(bad.cast("int")).over(w) > 0
-    return df.withColumn("vpt", F.when((r >= 2) & ~poisoned, finite_or_null(F.sum(term).over(w))))
-
-
-def volume_change(df: DataFrame, n: int = 20, eps: float = EPS, key: str = KEY,
-                  time: str = TIME) -> DataFrame:
-    """volume_delta = v - prev v; volume_z = (v - mean) / (sample sd + eps) over n rows."""
-    v = F.col(V)
-    w = _last(key, time, n)
-    m = _guarded(F.avg(v), v, w, n)
-    s = _guarded(F.stddev_samp(v), v, w, n)
-    return df.withColumns({
-        "volume_delta": finite_or_null(v - F.lag(v).over(_series(key, time))),
-        "volume_z": finite_or_null((v - m) / (s + F.lit(eps))),
-    })
-
-
 # ---------------------------------------------------------------- labels
 
 
@@ -288,13 +178,14 @@ def clipped_label(df: DataFrame, out: str = TARGET, clip_at: float = LABEL_CLIP,
 # ---------------------------------------------------------------- assembly
 
 
-def _closure(columns: Iterable[str]) -> set[str]:
+def _closure(columns: Iterable[str], periods: Periods) -> set[str]:
+    """The columns and those they are made of."""
     need = set(columns)
     if "macd_signal" in need:
         need |= {"macd"}
     if "macd" in need:
-        need |= {"ema_12", "ema_26"}
-    if need & {"volatility_5", "volatility_20"}:
+        need |= {f"ema_{periods.fast}", f"ema_{periods.slow}"}
+    if _numbered(need, "volatility"):
         need |= {"log_return"}
     if "stoch_d" in need:
         need |= {"stoch_k"}
@@ -302,9 +193,13 @@ def _closure(columns: Iterable[str]) -> set[str]:
 
 
 def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
-                   key: str = KEY, time: str = TIME, keep_helpers: bool = False) -> DataFrame:
+                   key: str = KEY, time: str = TIME, keep_helpers: bool = False,
+                   periods: Periods = Periods()) -> DataFrame:
     """Adds the named indicators (default: all 24) as double columns.
 
+    ``sma_N``, ``ema_N``, ``rsi_N``, ``atr_N`` and ``volatility_N`` take any N;
+    ``periods`` has the row counts of the others.
+
     Expressions are grouped into as few window passes as their dependencies
     allow, all over ``partitionBy(key).orderBy(time)``: one pass of frames on
     the bar values, one of frames on derived values (stochastic %D,
@@ -312,10 +207,12 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
     set costs one exchange.
     """
     want = list(columns)
-    need = _closure(want)
+    need = _closure(want, periods)
     df_in_columns = set(df.columns)
     w = _series(key, time)
+    last = lambda n: _last(key, time, n)
     c, h, lo, v, r = F.col(C), F.col(H), F.col(L_), F.col(V), F.col(RN)
+    bollinger = need & {"bollinger_h", "bollinger_l", "bollinger_w"}
 
     df = df.withColumns({C: finite_or_null("close"), H: finite_or_null("high"),
                          L_: finite_or_null("low"), V: finite_or_null("volume")})
@@ -323,54 +220,58 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
     # Pass 1: row number, lags and frames over the bar values.
     p1 = {RN: F.row_number().over(w), C1: F.lag(c).over(w)}
     if "roc" in need:
-        p1["_c10"] = F.lag(c, 10).over(w)
+        p1["_c_back"] = F.lag(c, periods.change).over(w)
     if "mfi" in need:
         p1["_h1"], p1["_l1"] = F.lag(h).over(w), F.lag(lo).over(w)
     if "volume_delta" in need:
         p1["_v1"] = F.lag(v).over(w)
-    for n in (20, 50):
-        if f"sma_{n}" in need:
-            p1[f"sma_{n}"] = _guarded(F.avg(c), c, _last(key, time, n), n)
-    if need & {"bollinger_h", "bollinger_l", "bollinger_w"}:
-        w20 = _last(key, time, 20)
-        p1["_bb_m"] = _guarded(F.avg(c), c, w20, 20)
-        p1["_bb_s"] = _guarded(F.stddev_pop(c), c, w20, 20)
+    for name, n in _numbered(need, "sma").items():
+        p1[name] = _guarded(F.avg(c), c, last(n), n)
+    if bollinger:
+        n = periods.bollinger
+        p1["_bb_m"] = _guarded(F.avg(c), c, last(n), n)
+        p1["_bb_s"] = _guarded(F.stddev_pop(c), c, last(n), n)
     if "stoch_k" in need:
-        w14 = _last(key, time, 14)
-        p1["_st_ok"] = (F.count(h).over(w14) == 14) & (F.count(lo).over(w14) == 14)
-        p1["_st_lo"], p1["_st_hi"] = F.min(lo).over(w14), F.max(h).over(w14)
+        frame, n = last(periods.stochastic), periods.stochastic
+        p1["_st_ok"] = (F.count(h).over(frame) == n) & (F.count(lo).over(frame) == n)
+        p1["_st_lo"], p1["_st_hi"] = F.min(lo).over(frame), F.max(h).over(frame)
     if "volume_z" in need:
-        w20 = _last(key, time, 20)
-        p1["_vz_m"] = _guarded(F.avg(v), v, w20, 20)
-        p1["_vz_s"] = _guarded(F.stddev_samp(v), v, w20, 20)
+        n = periods.volume
+        p1["_vz_m"] = _guarded(F.avg(v), v, last(n), n)
+        p1["_vz_s"] = _guarded(F.stddev_samp(v), v, last(n), n)
     df = df.withColumns(p1)
     c1 = F.col(C1)
 
     # Row-level values from pass 1.
     p2 = {}
     if "stoch_k" in need:
-        lo14, hi14 = F.col("_st_lo"), F.col("_st_hi")
-        p2["stoch_k"] = F.when(F.col("_st_ok") & c.isNotNull(),
-                               F.lit(100.0) * ratio(c - lo14, hi14 - lo14))
+        # Place of the close in the range of n rows; NULL on a flat range.
+        low, high = F.col("_st_lo"), F.col("_st_hi")
+        p2["stoch_k"] = F.when(F.col("_st_ok") & c.isNotNull(), F.lit(100.0) * ratio(c - low, high - low))
     if "roc" in need:
-        back = F.col("_c10")
+        back = F.col("_c_back")
         p2["roc"] = finite_or_null(F.lit(100.0) * ratio(c - back, back))
-    if need & {"bollinger_h", "bollinger_l", "bollinger_w"}:
+    if bollinger:
+        # Mean +- 2 population deviations, and the width of the band in percent of the mean.
         m, sd = F.col("_bb_m"), F.col("_bb_s")
         upper, lower = finite_or_null(m + 2 * sd), finite_or_null(m - 2 * sd)
-        p2["bollinger_h"], p2["bollinger_l"] = upper, lower
-        p2["bollinger_w"] = finite_or_null(F.lit(100.0) * ratio(upper - lower, m))
-    if need & {"return_1d", "log_return"}:
-        q = ratio(c + F.lit(EPS), c1 + F.lit(EPS))
+        bands = {"bollinger_h": upper, "bollinger_l": lower,
+                 "bollinger_w": finite_or_null(F.lit(100.0) * ratio(upper - lower, m))}
+        p2 |= {name: bands[name] for name in sorted(bollinger)}
+    if "return_1d" in need:
         p2["return_1d"] = F.when(r >= 2, finite_or_null(ratio(c, c1) - F.lit(1.0)))
+    if "log_return" in need:
+        q = ratio(c + F.lit(EPS), c1 + F.lit(EPS))
         p2["log_return"] = F.when((r >= 2) & (q > 0), finite_or_null(F.ln(q)))
     if "price_range_pct" in need:
+        # A fraction despite the name.
         p2["price_range_pct"] = ratio(h - lo, c + F.lit(EPS))
     if "volume_delta" in need:
         p2["volume_delta"] = finite_or_null(v - F.col("_v1"))
     if "volume_z" in need:
         p2["volume_z"] = finite_or_null((v - F.col("_vz_m")) / (F.col("_vz_s") + F.lit(EPS)))
     if "obv" in need:
+        # Volume signed by the close's move; row 1 and unchanged closes add.
         p2["_obv_x"] = F.when(r == 1, v).when(c < c1, -v).otherwise(v)
         p2["_obv_bad"] = (v.isNull() | ((r > 1) & (c.isNull() | c1.isNull()))).cast("int")
     if "vpt" in need:
@@ -384,7 +285,8 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
         p2["_mf_pos"] = F.when(tp > tp1, flow).otherwise(F.lit(0.0))
         p2["_mf_neg"] = F.when(tp < tp1, flow).otherwise(F.lit(0.0))
         p2["_mf_ok"] = (tp.isNotNull() & v.isNotNull() & ((r == 1) | tp1.isNotNull())).cast("int")
-    if "atr_14" in need:
+    atr = _numbered(need, "atr")
+    if atr:
         p2["_tr"] = true_range()
     if p2:
         df = df.withColumns(p2)
@@ -393,12 +295,11 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
     p3 = {}
     running = _running(key, time)
     if "stoch_d" in need:
-        k = F.col("stoch_k")
-        p3["stoch_d"] = _guarded(F.avg(k), k, _last(key, time, 3), 3)
-    for n in (5, 20):
-        if f"volatility_{n}" in need:
-            lr = F.col("log_return")
-            p3[f"volatility_{n}"] = _guarded(F.stddev_samp(lr), lr, _last(key, time, n), n)
+        k, n = F.col("stoch_k"), periods.stochastic_mean
+        p3["stoch_d"] = _guarded(F.avg(k), k, last(n), n)
+    for name, n in _numbered(need, "volatility").items():
+        lr = F.col("log_return")
+        p3[name] = _guarded(F.stddev_samp(lr), lr, last(n), n)
     if "obv" in need:
         p3["obv"] = F.when(F.max("_obv_bad").over(running) == 0,
                            finite_or_null(F.sum("_obv_x").over(running)))
@@ -406,45 +307,39 @@ def add_indicators(df: DataFrame, columns: Iterable[str] = INDICATOR_COLUMNS,
         p3["vpt"] = F.when((r >= 2) & (F.max("_vpt_bad").over(running) == 0),
                            finite_or_null(F.sum("_vpt_x").over(running)))
     if "mfi" in need:
-        w14 = _last(key, time, 14)
-        pos, neg = F.sum("_mf_pos").over(w14), F.sum("_mf_neg").over(w14)
+        frame = last(periods.money_flow)
+        pos, neg = F.sum("_mf_pos").over(frame), F.sum("_mf_neg").over(frame)
         p3["mfi"] = finite_or_null(
-            F.when(F.sum("_mf_ok").over(w14) < 14, None)
+            F.when(F.sum("_mf_ok").over(frame) < periods.money_flow, None)
             .when((pos + neg) == 0, None)
             .when(neg == 0, F.lit(100.0))
             .otherwise(F.lit(100.0) * pos / (pos + neg)))
-    if "atr_14" in need:
+    for name, n in atr.items():
         tr = F.col("_tr")
-        p3["_atr_seed"] = _guarded(F.avg(tr), tr, _last(key, time, 14), 14)
+        p3[f"_{name}_seed"] = _guarded(F.avg(tr), tr, last(n), n)
     if p3:
         df = df.withColumns(p3)
 
-    # Recurrence passes.
-    specs: list[Recurrence] = []
-    if "ema_12" in need:
-        specs.append(ema_spec(12))
-    if "ema_26" in need:
-        specs.append(ema_spec(26))
-    if "rsi_14" in need:
-        specs.extend(rsi_specs(14))
-    if "atr_14" in need:
-        specs.append(Recurrence(out="atr_14", x=F.col("_tr"), alpha=1.0 / 14, seed_row=14,
-                                seed=F.col("_atr_seed"), show_from=14))
-    signal = [macd_signal_spec()] if "macd_signal" in need else []
+    # Recurrence passes. ATR starts as the mean of the first n true ranges.
+    rsi = _numbered(need, "rsi")
+    specs = [ema_spec(n) for n in _numbered(need, "ema").values()]
+    specs += [spec for n in rsi.values() for spec in rsi_specs(n)]
+    specs += [Recurrence(out=name, x=F.col("_tr"), alpha=1.0 / n, seed_row=n,
+                         seed=F.col(f"_{name}_seed"), show_from=n) for name, n in atr.items()]
+    signal = [macd_signal_spec(periods.signal, periods.slow)] if "macd_signal" in need else []
     if specs:
         # One block layout for both recurrence rounds, so they share one sort.
         block_len = block_length([s.alpha for s in specs + signal])
         df = with_blocks(df, RN, block_len)
         df = add_recurrences(df, specs, key, RN, time, block_len)
-        if "rsi_14" in need:
-            df = rsi_from_smoothed(df, key=key, time=time)
+        for n in rsi.values():
+            df = rsi_from_smoothed(df, n, key, time)
         if "macd" in need:
-            df = macd(df)
+            df = macd(df, periods.fast, periods.slow)
         if signal:
             df = add_recurrences(df, signal, key, RN, time, block_len)
 
     scratch = [x for x in df.columns if x.startswith("_") and x not in _HELPERS
                and x not in df_in_columns]
-    extra = [x for x in need if x not in want and x in INDICATOR_COLUMNS]
-    df = df.drop(*scratch, *extra)
+    df = df.drop(*scratch, *sorted(need.difference(want)))
     return df if keep_helpers else drop_series_helpers(df)
