@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_root
-from tickframe.streaming.feed import FeedJobs
+from tickframe.streaming.feed import FeedJobs, final_bars_stream
 
 
 def feed_path():
@@ -103,6 +103,18 @@ def test_quarantine_reasons_in_rule_order(spark, feed_pdf):
     assert valid.count() + bad.count() == len(df)
 
 
+def test_valid_messages_reach_the_bar_table(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    src = split_feed(spark, 3, os.path.join(root, "src"), upto=2)
+    jobs = FeedJobs(spark, src, os.path.join(root, "out"), max_files_per_trigger=1)
+    jobs.quarantine()
+    jobs.valid_bars()
+    split_feed(spark, 3, os.path.join(root, "rest"))
+    os.rename(os.path.join(root, "rest", "part-002.parquet"), os.path.join(src, "part-002.parquet"))
+    _, valid = jobs.quarantine()
+    assert_same(jobs.valid_bars().toPandas(), final_bars_stream(valid).toPandas())
+
+
 def test_late_messages_strictly_over_an_hour(spark, feed_pdf):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     got = FeedJobs(spark, feed_path(), root).late().toPandas()

@@ -528,8 +528,10 @@ def stream_feed_dedupe(spark, tables_dir):
 
 
 def stream_feed_quarantine(spark, tables_dir):
-    """Streams the feed, routing messages that break a rule to a quarantine table."""
-    bad, _valid = _feed_jobs(spark, tables_dir, "stream_feed_quarantine")[0].quarantine()
+    """Streams the feed: messages that break a rule go to a quarantine table, the others to the bar table."""
+    feed, _ = _feed_jobs(spark, tables_dir, "stream_feed_quarantine")
+    bad, _valid = feed.quarantine()
+    feed.valid_bars()
     return bad
 
 

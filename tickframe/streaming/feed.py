@@ -207,6 +207,18 @@ class FeedJobs:
         return (_read_or_empty(self.spark, bad_path, bad_schema).drop("batch_id"),
                 _read_or_empty(self.spark, ok_path, ok_schema).drop("batch_id"))
 
+    def valid_bars(self) -> DataFrame:
+        """Final bars of the valid messages that :meth:`quarantine` passed on.
+
+        They are read as a stream of their own. A replayed batch writes its valid
+        messages again, which then count as copies.
+        """
+        source = self._path("quarantine", "valid")
+        if not path_exists(self.spark, source):
+            return final_bars_stream(self.spark.read.parquet(self.feed_path)).limit(0)
+        feed = read_feed_stream(self.spark, source, self.max_files).drop("batch_id")
+        return self._upsert("valid_bars", final_bars_stream(feed), ["ticker", "trade_date"])
+
     def late(self, max_delay: float = MAX_DELAY_SECONDS) -> DataFrame:
         out = self._path("late", "table")
         run_available(late_stream(self._feed(), max_delay).writeStream.format("parquet")
