@@ -2,6 +2,7 @@
 
 import random
 
+from tickframe.llm import contamination
 from tickframe.llm.contamination import common_length, drop_contaminated, find_items
 
 RNG = random.Random(5)
@@ -42,6 +43,25 @@ def test_copies_and_paraphrases_are_found(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(40, 200), 900, 901, 902, 903]
 
 
+def test_copies_of_long_items_are_found(spark, docs, monkeypatch):
+    """Made-up items of several passages' length, each copied whole into two documents."""
+    monkeypatch.setattr(contamination, "BLOCK_PARTS", 150, raising=False)
+    rng = random.Random(7)
+    items = [prose(n, rng) for n in (65, 128, 200, 300, 400, 500, 700, 1000) for _ in range(2)]
+    items.append(prose(10_000, rng))  # more parts than a block takes
+    rows = []
+    for i in range(2 * len(items)):
+        text = prose(rng.randint(0, 400), rng)
+        at = rng.randint(0, len(text))
+        text[at:at] = items[i % len(items)]
+        rows.append((i, " ".join(text)))
+    rows += [(1000 + i, " ".join(prose(600, rng))) for i in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = find_items(docs(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % len(items)) for i in range(2 * len(items))]
+    assert all(r.item_share == 1 for r in found)
+
+
 def test_empty_tables(spark, docs):
     rows, items = table(docs)
     assert find_items(rows, spark.createDataFrame([], "item_id long, text string")).collect() == []

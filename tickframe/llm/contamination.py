@@ -2,12 +2,13 @@
 
 Texts become numbers of the benchmark's words; other words only take a place.
 Passages of the corpus, weighted by TF-IDF, are reduced by a randomised SVD
-whose sketch is summed over partitions. Passages close to an item by cosine are
-candidates. Their longest common word sequence with the item decides: enough of
-the item alone, or less of it together with its answer (column ``answer`` of the
-benchmark if it has one, else the item's last words).
+whose sketch is summed over partitions. Items longer than a passage are cut into
+parts, since no passage could have enough of them. Passages close to a part by
+cosine are candidates. The longest common word sequence of the whole item and the
+text around decides: enough of the item alone, or less of it together with its
+answer (column ``answer`` of the benchmark if it has one, else the item's last words).
 
-The benchmark is taken in blocks of items, so what a task holds doesn't depend
+The benchmark is taken in blocks of parts, so what a task holds doesn't depend
 on how many items there are.
 """
 
@@ -24,19 +25,19 @@ from pyspark.sql.functions import arrow_udf
 
 from tickframe.llm.shared import documents, free_name, keep, list_array, partition_sum, text_list
 
-#: Directions of the latent space; a block of items has fewer items than that.
+#: Directions of the latent space; a block has fewer parts than that.
 RANK = 256
 #: Words of half a passage; passages overlap by half.
 HALF = 32
-#: An item's vector has its rarest words: so many at most, and so much of their squared weight.
+#: A part's vector has its rarest words: so many at most, and so much of their squared weight.
 ITEM_TERMS, ITEM_ENERGY = 12, 0.9
 LEAST_COSINE = 0.35
-#: Share of an item's weight that a candidate passage must have in the item's direction.
+#: Share of a part's weight that a candidate passage must have in the part's direction.
 LEAST_WEIGHT = 0.4
 #: Share of an item's words in order that a text must have, alone or with the answer.
 LEAST_ALONE, LEAST_WITH_ANSWER, LEAST_ANSWER = 0.75, 0.6, 0.6
 ANSWER_WORDS = 8
-BLOCK_ITEMS = 250
+BLOCK_PARTS = 250
 SKETCH_TOKENS = 50_000
 
 #: ASCII letters in lower case; digits and bytes over 127 stay; all else cuts words.
@@ -58,21 +59,38 @@ def common_length(mask: dict[int, int], length: int, words: list[int]) -> int:
     return length - state.bit_count()
 
 
+def places(words: list[int]) -> dict[int, int]:
+    """The places of each word, as bits of a number."""
+    mask: dict[int, int] = {}
+    for i, word in enumerate(words):
+        mask[word] = mask.get(word, 0) | 1 << i
+    return mask
+
+
+def parts_of(length: int) -> list[tuple[int, int]]:
+    """First and last word of equal parts of an item, none longer than a passage."""
+    count = -(-length // (2 * HALF))
+    return [(k * length // count, (k + 1) * length // count) for k in range(count)]
+
+
 @dataclass
 class Items:
-    """A block of benchmark items as word numbers, and their place in the latent space."""
+    """A block of benchmark items as word numbers, and their parts' place in the latent space."""
 
     ids: list
     words: dict[bytes, int]
     texts: list[list[int]]
     answers: list[list[int]]
+    parts: list[tuple[int, int, int]]  # item, first and last word
     terms: np.ndarray | None = None  # a row for each word number
-    vectors: np.ndarray | None = None  # a row of length 1 for each item
+    vectors: np.ndarray | None = None  # a row of length 1 for each part
     weights: np.ndarray | None = None  # the length each row had
 
     def __post_init__(self) -> None:
-        place = lambda seq: {w: sum(1 << i for i, x in enumerate(seq) if x == w) for w in set(seq)}
-        self.masks, self.answer_masks = [place(t) for t in self.texts], [place(t) for t in self.answers]
+        self.masks, self.answer_masks = [places(t) for t in self.texts], [places(t) for t in self.answers]
+
+    def part_words(self) -> list[list[int]]:
+        return [self.texts[item][begin:end] for item, begin, end in self.parts]
 
     def check(self, item: int, words: list[int]) -> tuple[float, float]:
         """Share of the item's and of its answer's words that stand in order in ``words``.
@@ -104,6 +122,7 @@ class Items:
             begins = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
             sums[h[begins]] += np.add.reduceat(self.terms[numbers[at[k:k + SKETCH_TOKENS]]], begins)
         same = np.r_[row_of_half[1:] == row_of_half[:-1], False] if len(row_of_half) else np.zeros(0, bool)
+        item_of_part = np.array([item for item, _, _ in self.parts])
         best: dict[tuple[int, int], tuple] = {}
         for k in range(0, len(row_of_half), 20_000):
             part = slice(k, min(k + 20_000, len(row_of_half)))
@@ -112,17 +131,23 @@ class Items:
             heavy = np.flatnonzero(length >= max(1e-9, LEAST_WEIGHT * self.weights.min()))
             along = pair[heavy] @ self.vectors.T
             cosine = along / length[heavy, None]
-            for q, item in zip(*np.nonzero((cosine >= LEAST_COSINE) & (along >= LEAST_WEIGHT * self.weights)), strict=True):
-                p = heavy[q]
-                r, size = int(row_of_half[k + p]), len(self.texts[item])
-                middle = starts[r] + (k + p - first_half[r] + 1) * HALF
-                begin, end = max(starts[r], middle - HALF - size), min(starts[r + 1], middle + HALF + size)
+            close: dict[tuple[int, int, int, int], float] = {}
+            for q, piece in zip(*np.nonzero((cosine >= LEAST_COSINE) & (along >= LEAST_WEIGHT * self.weights)), strict=True):
+                p, item = heavy[q], int(item_of_part[piece])
+                r = int(row_of_half[k + p])
+                # Parts of a long item that lie near each other share one comparison.
+                span = max(1, len(self.texts[item]) // (2 * HALF))
+                place = r, item, int(k + p - first_half[r] + 1) // span * span, span
+                close[place] = max(close.get(place, 0.0), float(cosine[q, piece]))
+            for (r, item, place, span), nearest in close.items():
+                size, middle = len(self.texts[item]), starts[r] + place * HALF
+                begin, end = max(starts[r], middle - HALF - size), min(starts[r + 1], middle + span * HALF + size)
                 near = numbers[begin:end].tolist()
                 if sum(map(set(near).__contains__, self.texts[item])) < LEAST_WITH_ANSWER * size:
                     continue  # too few of the item's words for any order of them
                 share, answer = self.check(item, near)
                 if (share >= LEAST_ALONE or share >= LEAST_WITH_ANSWER and answer >= LEAST_ANSWER) and share > best.get((r, item), (0, 0))[1]:
-                    best[r, int(item)] = float(cosine[q, item]), share, answer, int(begin - starts[r])
+                    best[r, item] = nearest, share, answer, int(begin - starts[r])
         return ((r, item, *found) for (r, item), found in best.items())
 
 
@@ -170,7 +195,7 @@ def fit(numbers: DataFrame, items: Items) -> Items:
     counts = np.zeros(width + 1) if counts is None else counts
     weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
     used = np.zeros(width, bool)
-    for text in items.texts:
+    for text in items.part_words():
         terms = np.array(sorted(set(text), key=lambda w: -weight[w])[:ITEM_TERMS])
         energy = np.cumsum(weight[terms] ** 2)
         used[terms[:np.searchsorted(energy, ITEM_ENERGY * energy[-1]) + 1]] = True
@@ -205,14 +230,17 @@ def fit(numbers: DataFrame, items: Items) -> Items:
     solid = values > 1e-9 * values.max()
     directions, strength, _ = np.linalg.svd(total @ (vectors[:, solid] / np.sqrt(values[solid])), full_matrices=False)
     items.terms = (weight[:, None] * directions[:, strength > 0]).astype(np.float32)
-    rows = np.stack([items.terms[t].sum(0) for t in items.texts])
+    rows = np.stack([items.terms[t].sum(0) for t in items.part_words()])
     items.weights = np.linalg.norm(rows, axis=1)
     items.vectors = rows / np.maximum(items.weights, 1e-9)[:, None]
     return items
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark's items, ``BLOCK_ITEMS`` at a time; items without words are left out."""
+    """The benchmark's items, ``BLOCK_PARTS`` parts at a time; items without words are left out.
+
+    An item with more parts stands in several blocks.
+    """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = benchmark.select("item_id", F.col("text"), answer.cast("string").alias("answer")).where("text is not null").distinct()
     block: list = []
@@ -220,16 +248,18 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     def made() -> Items:
         words: dict[bytes, int] = {}
         number = lambda seq: [words.setdefault(w, len(words) + 1) for w in seq]
-        texts = [number(words_of(r.text)) for r in block]
-        answers = [number(words_of(r.answer or "")) or t[-ANSWER_WORDS:] for r, t in zip(block, texts, strict=True)]
-        return Items([r.item_id for r in block], words, texts, answers)
+        texts = [number(words_of(r.text)) for r, _ in block]
+        answers = [number(words_of(r.answer or "")) or t[-ANSWER_WORDS:] for (r, _), t in zip(block, texts, strict=True)]
+        return Items([r.item_id for r, _ in block], words, texts, answers, [(i, *part) for i, (_, parts) in enumerate(block) for part in parts])
 
     for row in rows.toLocalIterator():
-        if words_of(row.text):
-            block.append(row)
-        if len(block) == BLOCK_ITEMS:
-            yield made()
-            block = []
+        parts = parts_of(len(words_of(row.text)))
+        for k in range(0, len(parts), BLOCK_PARTS):
+            some = parts[k:k + BLOCK_PARTS]
+            if sum(len(p) for _, p in block) + len(some) > BLOCK_PARTS:
+                yield made()
+                block = []
+            block.append((row, some))
     if block:
         yield made()
 
