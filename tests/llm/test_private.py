@@ -51,6 +51,16 @@ def test_disclosing_words_and_odd_rows(docs):
     assert find_private(docs([])).collect() == []
 
 
+def test_disclosing_words_far_from_the_entity(docs):
+    """A made-up name is marked further on in the text too, and where the address isn't named."""
+    far = "and so on " * 10
+    rows = [(i, f"Ask Zebulon at zeb@made.example {far} said Zebulon") for i in range(20)]
+    rows += [(50, "Nobody saw Zebulon and so on"), *((100 + i, f"Ask at said {far}") for i in range(400))]
+    found = {r.doc_id: [rows_text[s.start:s.end] for s in r.spans if s.kind == "term"] for r in find_private(docs(rows)).collect() for rows_text in [dict(rows)[r.doc_id]]}
+    assert all(found[i] == ["Zebulon", "Zebulon"] for i in range(20)) and found[50] == ["Zebulon"]
+    assert not any(found[100 + i] for i in range(400))
+
+
 def test_words_near_many_entities_lie_outside_all_of_them():
     # Made-up addresses, so many that comparing each word with each of them would take minutes.
     text = "call " + " ".join(f"u{i}@a.com or +1 555 0100 {i:04d} x" for i in range(20_000))

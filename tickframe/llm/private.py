@@ -4,17 +4,19 @@ Email and IP addresses, card and phone numbers are found by their form. Words
 near them can reveal them even when the entity itself is removed: the corpus
 tells how strongly. A word's disclosure of an entity is their pointwise mutual
 information over the entity's own information, 1 if the word never stands
-without it. Words over a threshold are spans too, removed if they disclose the
-entity almost always, else generalised.
+without it. Words over a threshold are spans
+wherever they stand, removed if they disclose almost always, else generalised.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from tickframe.llm.shared import documents, keep, text_list
 CONTEXT_WORDS = 10
 #: Documents in which word and entity must stand together, and the least disclosure.
 LEAST_DOCUMENTS, DISCLOSES, REMOVED = 3, 0.8, 0.95
+#: Slots of the table by which most words that disclose nothing are passed over.
+SLOTS = 1 << 20
 KINDS = ["email", "ip", "card", "phone", "term"]
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -69,16 +73,21 @@ def entities(text: str) -> list[tuple[str, int, int, str]]:
     return found
 
 
-def near_words(text: str, found: list[tuple[str, int, int, str]]) -> list[dict]:
-    """Words near each entity, outside all entities."""
-    taken: list[tuple[int, int]] = []  # in order, without overlaps
+def joined(found: list[tuple[str, int, int, str]]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Spans that entities cover, in order and without overlaps, and their ends."""
+    taken: list[tuple[int, int]] = []
     for start, end in sorted((a, b) for _, a, b, _ in found):
         if taken and start < taken[-1][1]:
             first, last = taken.pop()
             start, end = first, max(end, last)
         taken.append((start, end))
-    ends, out = [end for _, end in taken], []
-    for _, start, end, entity in found:
+    return taken, [end for _, end in taken]
+
+
+def near_words(text: str, found: list[tuple[str, int, int, str]]) -> list[dict]:
+    """Words near each entity, outside all entities."""
+    (taken, ends), out = joined(found), []
+    for kind, start, end, entity in found:
         first = max(0, start - 40 * CONTEXT_WORDS)
         sides = [(first, list(WORD.finditer(text[first:start]))[-CONTEXT_WORDS:]), (end, list(WORD.finditer(text[end:end + 40 * CONTEXT_WORDS]))[:CONTEXT_WORDS])]
         for offset, words in sides:
@@ -86,26 +95,43 @@ def near_words(text: str, found: list[tuple[str, int, int, str]]) -> list[dict]:
                 a, b = offset + m.start(), offset + m.end()
                 after = bisect_right(ends, a)  # the first entity that ends behind the word's start
                 if after == len(taken) or taken[after][0] >= b:
-                    out.append({"entity": entity, "term": m[0].lower(), "start": a, "end": b})
+                    out.append({"kind": kind, "entity": entity, "term": m[0].lower()})
     return out
 
 
 SPAN = "kind:string,start:int,end:int"
-FOUND = f"struct<spans:array<struct<{SPAN}>>,near:array<struct<entity:string,term:string,start:int,end:int>>>"
 
 
-def find_base(text: str | Column) -> Column:
-    """Struct column of a text column: ``spans`` of entities, and the words ``near`` them."""
+def find_near(text: str | Column) -> Column:
+    """Column of the words near each entity of a text column."""
+    kind = pa.list_(pa.struct({"kind": pa.string(), "entity": pa.string(), "term": pa.string()}))
+
+    @arrow_udf("array<struct<kind:string,entity:string,term:string>>")
+    def near(texts: pa.Array) -> pa.Array:
+        return pa.array([near_words(text, entities(text)) for text in text_list(texts)], kind)
+
+    return near(text)
+
+
+def find_spans(text: str | Column, slots: bytes) -> Column:
+    """Struct column of a text column: ``spans`` of entities, and places of other ``words`` whose slot is set."""
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
-    near = pa.struct({"entity": pa.string(), "term": pa.string(), "start": pa.int32(), "end": pa.int32()})
+    word = pa.struct({"term": pa.string(), "places": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
-    @arrow_udf(FOUND)
+    @arrow_udf(f"struct<spans:array<struct<{SPAN}>>,words:array<struct<term:string,places:array<struct<start:int,end:int>>>>>")
     def found(texts: pa.Array) -> pa.Array:
         rows = []
         for text in text_list(texts):
-            own = entities(text)
-            rows.append({"spans": [{"kind": k, "start": a, "end": b} for k, a, b, _ in own], "near": near_words(text, own)})
-        return pa.array(rows, pa.struct({"spans": pa.list_(span), "near": pa.list_(near)}))
+            own, places = entities(text), defaultdict(list)
+            taken, ends = joined(own)
+            wanted = {w for w in set(WORD.findall(text)) if slots[zlib.crc32(w.lower().encode()) % SLOTS]}
+            for m in WORD.finditer(text) if wanted else ():
+                if m[0] in wanted:
+                    after = bisect_right(ends, m.start())
+                    if after == len(taken) or taken[after][0] >= m.end():
+                        places[m[0].lower()].append({"start": m.start(), "end": m.end()})
+            rows.append({"spans": [{"kind": k, "start": a, "end": b} for k, a, b, _ in own], "words": [{"term": t, "places": p} for t, p in places.items()]})
+        return pa.array(rows, pa.struct({"spans": pa.list_(span), "words": pa.list_(word)}))
 
     return found(text)
 
@@ -128,15 +154,21 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def disclosures(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of words that disclose an entity of ``found``."""
-    near = found.select("row", F.explode("found.near").alias("near")).select("row", "near.entity", "near.term").distinct()
-    together = near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
-    with_entity = near.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    """``term`` and ``disclosure`` of words that disclose an entity of ``found``."""
+    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
+
+    def counts(of: str) -> tuple[DataFrame, DataFrame]:
+        pairs = near.select("row", F.col(of).alias("entity"), "term").distinct()
+        together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
+        return together, pairs.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+
+    together, with_entity = counts("entity")
+    pairs = together.join(with_entity, "entity")
     n = F.lit(float(found.count()))
     information = F.log(n / F.col("with_entity"))
     shared = F.log(n * F.col("together") / F.col("with_entity") / F.col("with_term"))
-    rated = together.join(with_entity, "entity").join(document_counts(docs), "term").where(information > 0)
-    return rated.select("entity", "term", (shared / information).alias("disclosure")).where(F.col("disclosure") >= DISCLOSES)
+    rated = pairs.join(document_counts(docs), "term").where(information > 0).select("term", (shared / information).alias("disclosure"))
+    return rated.where(F.col("disclosure") >= DISCLOSES).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -147,11 +179,14 @@ def find_private(docs: DataFrame) -> DataFrame:
     Null and empty texts have none. Repeated rows stay repeated, and count as
     documents of their own.
     """
-    found = keep(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), find_base("text").alias("found")), "personal-data")
-    near = found.select("row", F.explode("found.near").alias("near")).select("row", "near.*")
-    known = keep(disclosures(found, docs), "disclosures")
-    terms = near.join(known, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-    terms = terms.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end", "disclosure"))).alias("terms"))
+    near = keep(docs.select(F.monotonically_increasing_id().alias("row"), find_near("text").alias("near")), "personal-data")
+    known = keep(disclosures(near, docs), "disclosures")
+    slots = np.zeros(SLOTS, np.uint8)
+    slots[known.select((F.crc32(F.col("term").cast("binary")) % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = 1
+    found = keep(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), find_spans("text", slots.tobytes()).alias("found")), "personal-data")
+    words = found.select("row", F.explode("found.words").alias("word")).select("row", "word.*").join(known, "term")
+    spans = F.transform("places", lambda p: F.struct(F.lit("term").alias("kind"), p.start.alias("start"), p.end.alias("end"), F.col("disclosure").alias("disclosure")))
+    terms = words.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list(spans))).alias("terms"))
     base = F.transform("found.spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), F.lit(None).cast("double").alias("disclosure")))
     return found.join(terms, "row", "left").select("doc_id", F.concat(base, F.coalesce("terms", F.array().cast(f"array<struct<{SPAN},disclosure:double>>"))).alias("spans"))
 
