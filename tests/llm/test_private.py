@@ -51,6 +51,15 @@ def test_disclosing_words_and_odd_rows(docs):
     assert find_private(docs([])).collect() == []
 
 
+def test_words_that_disclose_a_kind_of_entity(docs):
+    """Made-up addresses that stand in one document each, all near the same word."""
+    rows = [(i, f"Send it to mailbox user{i}@made.example today") for i in range(5)]
+    rows += [(10 + i, "Send it to me today") for i in range(200)]
+    found = {r.doc_id: r.spans for r in find_private(docs(rows)).collect()}
+    assert all([(s.kind, rows[i][1][s.start:s.end]) for s in found[i]] == [("email", f"user{i}@made.example"), ("term", "mailbox")] for i in range(5))
+    assert not any(found[10 + i] for i in range(200))
+
+
 def test_disclosing_words_far_from_the_entity(docs):
     """A made-up name is marked further on in the text too, and where the address isn't named."""
     far = "and so on " * 10

@@ -4,7 +4,8 @@ Email and IP addresses, card and phone numbers are found by their form. Words
 near them can reveal them even when the entity itself is removed: the corpus
 tells how strongly. A word's disclosure of an entity is their pointwise mutual
 information over the entity's own information, 1 if the word never stands
-without it. Words over a threshold are spans
+without it. Most entities stand in too few documents for that, so words are rated
+against each kind of entity as a whole too. Words over a threshold are spans
 wherever they stand, removed if they disclose almost always, else generalised.
 """
 
@@ -154,7 +155,7 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def disclosures(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``term`` and ``disclosure`` of words that disclose an entity of ``found``."""
+    """``term`` and ``disclosure`` of words that disclose an entity of ``found``, or a kind of entity."""
     near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
 
     def counts(of: str) -> tuple[DataFrame, DataFrame]:
@@ -162,8 +163,8 @@ def disclosures(found: DataFrame, docs: DataFrame) -> DataFrame:
         together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
         return together, pairs.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
 
-    together, with_entity = counts("entity")
-    pairs = together.join(with_entity, "entity")
+    (together, with_entity), (with_kind, kinds) = counts("entity"), counts("kind")
+    pairs = together.join(with_entity, "entity").union(with_kind.join(F.broadcast(kinds), "entity"))
     n = F.lit(float(found.count()))
     information = F.log(n / F.col("with_entity"))
     shared = F.log(n * F.col("together") / F.col("with_entity") / F.col("with_term"))
