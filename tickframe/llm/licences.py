@@ -3,8 +3,9 @@
 Texts are brought to one form - lower case, no punctuation, no copyright lines,
 one spelling - and whole forms are joined by digest with those of known licences.
 A document is looked up as a whole, and so is each of its lines and paragraphs,
-since notices mostly stand on a line of their own and licences in a paragraph
-or more. All of it is DataFrame functions.
+since notices mostly stand on a line or in a paragraph of their own. A licence of
+several paragraphs is found where it is the whole document, not inside a longer
+one. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
