@@ -1,6 +1,9 @@
 """Licence lookup: equal forms match, other texts don't, and the plan has no Python."""
 
-from tickframe.llm.licence_texts import MIT
+from pathlib import Path
+
+import tickframe.llm
+from tickframe.llm.licence_texts import BSD_3, BSD_END, MIT
 from tickframe.llm.licences import find_licences, known_licences, licence_matches
 
 
@@ -20,6 +23,16 @@ def test_forms(spark, docs):
     assert find_licences(docs([]), own).collect() == find_licences(table, own.limit(0)).collect() == []
 
 
+def test_long_licences_and_headings(spark, docs):
+    files = Path(tickframe.llm.__file__).parent / "licence_files"
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = [(files / f"{n}.txt").read_text() for n in names]
+    texts.append("BSD 3-Clause License\n\nCopyright (c) 2020, Someone\n\n" + BSD_3 + BSD_END)  # made-up holder
+    texts.append(texts[0][:texts[0].index("APPENDIX")])
+    found = find_licences(docs([*enumerate(texts)]), known_licences(spark)).where("unit = 'text'").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [*enumerate([*names, "BSD-3-Clause", "Apache-2.0"])]
+
+
 def test_every_notice_of_the_documents(spark, sf_mid):
     found = licence_matches(spark, sf_mid)
     plan = found._jdf.queryExecution().toString()

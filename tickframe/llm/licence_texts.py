@@ -1,4 +1,11 @@
-"""Texts of common short licences, and the notices by which files name a licence."""
+"""Texts of common licences, and the notices by which files name a licence.
+
+Short texts stand here, long ones in ``licence_files``, named by licence.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -24,14 +31,37 @@ BSD_3 = BSD_2 + """3. Neither the name of the copyright holder nor the names of
 
 """
 
+#: Lines that usually stand above the short texts.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License"],
+}
+TERMS_END, PURPOSE = "END OF TERMS AND CONDITIONS", "Statement of Purpose"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Licence and text of every file, also without the advice that follows the terms or precedes the purpose."""
+    out = []
+    for path in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        out.append((path.stem, text))
+        if TERMS_END in text:
+            terms = text[:text.index(TERMS_END)]
+            out += [(path.stem, terms), (path.stem, terms + TERMS_END)]
+        if path.stem == "CC0-1.0":
+            out.append((path.stem, "CC0 1.0 Universal\n\n" + text[text.index(PURPOSE):]))
+    return out
+
+
+SHORT = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2 + BSD_END, "BSD-3-Clause": BSD_3 + BSD_END}
+
 #: Names are SPDX identifiers.
 LICENCES = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n\n" + ISC),
-    ("BSD-2-Clause", BSD_2 + BSD_END),
-    ("BSD-3-Clause", BSD_3 + BSD_END),
+    *SHORT.items(),
+    *((name, f"{heading}\n\n{SHORT[name]}") for name, headings in HEADINGS.items() for heading in headings),
+    *long_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
