@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from compare import data_root
 from tickframe.plans import jobs
 from tickframe.plans.features import build_features
 

@@ -4,11 +4,10 @@ import os
 
 import pytest
 
-from compare import assert_same, duckdb_result
+from compare import assert_same, data_root, duckdb_result
 from tickframe.plans import jobs
 from tickframe.plans.sql import load_all
 
-from conftest import data_root
 
 SQL = load_all()
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from tickframe.operators import metrics, scaler, splits
 from tickframe.plans import dataset as ds
 from tickframe.plans import jobs, reports

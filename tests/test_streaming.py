@@ -8,8 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 from tickframe.streaming.feed import FeedJobs, final_bars_stream
 
 
