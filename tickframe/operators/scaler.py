@@ -1,9 +1,8 @@
 """Robust scaler: per-feature median and interquartile range, and its application.
 
 The exact fit interpolates linearly between order statistics (rank
-``q (m - 1)`` from 0) and finds those order statistics by distributed
-selection: approximate bounds around each rank, then counts of the values
-below and equal to them. ``fit_robust_scaler_approx`` uses ``percentile_approx`` alone
+``q (m - 1)`` from 0) and finds them by distributed selection in two passes:
+approximate bounds around each rank, then the few values between them. ``fit_robust_scaler_approx`` uses ``percentile_approx`` alone
 (bounded-size sketches, rank error ``1 / accuracy``) in one pass.
 The fitted statistics hold one row per feature, so applying them inlines
 their 60 numbers into a projection.
@@ -12,12 +11,16 @@ their 60 numbers into a projection.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickframe.constants import FEATURE_COLUMNS, ZERO_IQR
 from tickframe.functions.numeric import is_finite
+from tickframe.operators.positions import bucket_offsets
+from tickframe.sources.tables import kept
 
 QUANTILES = [0.25, 0.5, 0.75]
 
@@ -34,76 +37,78 @@ def _stats_from_quantiles(wide: DataFrame, cols: list[str], zero_iqr: float) ->
     return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
+def _bounds(df: DataFrame, values: dict[str, Column], qs: list[float], margin: float,
+            accuracy: int) -> dict:
+    """Values of each column and the values around each of its quantiles, in one pass."""
+    shares = [min(1.0, max(0.0, q + side)) for q in qs for side in (-margin, margin)]
+    return df.agg(*[F.count(x).alias(f"m{i}") for i, x in enumerate(values.values())],
+                  *[F.percentile_approx(x, shares, accuracy).alias(f"s{i}")
+                    for i, x in enumerate(values.values())]).first().asDict()
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float] = QUANTILES,
                     accuracy: int = 10_000) -> dict[str, list[float]]:
     """Exact linearly interpolated quantiles (rank ``q (m - 1)``) per column.
 
-    Distributed selection of the order statistics at ranks floor and ceil of
-    ``q (m - 1)``. Each rank has an open interval of values it may still be in.
-    A round takes two values of the interval around the rank from
-    ``percentile_approx`` and counts the values below, equal to and between
-    them: the rank is at one of the two, or the search goes on in one of the
-    open intervals they leave. Those lack both values with all their
-    repetitions, so every round narrows the search, whatever the ties, by a
-    factor of about ``accuracy / 4``. Only counts and bounds reach the driver.
+    The first pass over ``df`` takes two values around each quantile from
+    ``percentile_approx``. The second writes only the values between those two, a few
+    in ``accuracy``, and counts the values below them as it goes. The wanted order
+    statistics are then found in that small table, whose distinct values are counted
+    and numbered over all tasks. Should a quantile lie outside its two values, it is
+    searched again between values further apart. Only counts and bounds reach the driver.
     """
-    x = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
-    m = df.agg(*[F.count(x[c]).alias(c) for c in cols]).first().asDict()
-    ranks = {(c, r) for c in cols if m[c] for q in qs
-             for r in (math.floor(q * (m[c] - 1)), math.ceil(q * (m[c] - 1)))}
-    # Open interval (None: no bound), values before it and values in it.
-    search = {(c, r): (None, None, 0, m[c]) for c, r in ranks}
-    found: dict[tuple[str, int], float] = {}
-    while search:
-        intervals: dict[tuple, list] = {}
-        for (c, r), (lo, hi, below, inside) in search.items():
-            intervals.setdefault((c, lo, hi, below, inside), []).append(r)
-        sketches = []
-        for i, ((c, lo, hi, below, inside), wanted) in enumerate(intervals.items()):
-            value = x[c]
-            if lo is not None:
-                value = F.when(x[c] > lo, value)
-            if hi is not None:
-                value = F.when(x[c] < hi, value)
-            margin = 2.0 / accuracy if inside > accuracy / 2 else 0.0
-            shares = [min(1.0, max(0.0, (r - below + 0.5) / inside + side))
-                      for r in wanted for side in (-margin, margin)]
-            sketches.append(F.percentile_approx(value, shares, accuracy).alias(f"s{i}"))
-        ends = df.agg(*sketches).first()
-        around = {(c, r): ends[f"s{i}"][2 * j:2 * j + 2]
-                  for i, ((c, *_), wanted) in enumerate(intervals.items())
-                  for j, r in enumerate(wanted)}
-        needed = sorted({(c, v) for (c, _), pair in around.items() for v in pair})
-        counts = df.agg(*[F.count_if(test).alias(f"{name}{i}") for i, (c, v) in enumerate(needed)
-                          for name, test in (("b", x[c] < v), ("e", x[c] == v))]).first()
-        before = {k: counts[f"b{i}"] for i, k in enumerate(needed)}
-        equal = {k: counts[f"e{i}"] for i, k in enumerate(needed)}
-        following = {}
-        for (c, r), (a, b) in around.items():
-            lo, hi, below, inside = search[c, r]
-            to_a, to_b = before[c, a] + equal[c, a], before[c, b] + equal[c, b]
-            if r < before[c, a]:
-                following[c, r] = (lo, a, below, before[c, a] - below)
-            elif r < to_a:
-                found[c, r] = a
-            elif r < before[c, b]:
-                following[c, r] = (a, b, to_a, before[c, b] - to_a)
-            elif r < to_b:
-                found[c, r] = b
-            else:
-                following[c, r] = (b, hi, to_b, below + inside - to_b)
-        search = following
-    out = {}
-    for c in cols:
-        out[c] = []
-        for q in qs:
-            pos = q * (m[c] - 1)
-            low, high = found.get((c, math.floor(pos))), found.get((c, math.ceil(pos)))
-            out[c].append(None if low is None else low if low == high
-                          else low + (pos - math.floor(pos)) * (high - low))
+    out: dict[str, list[float | None]] = {c: [None] * len(qs) for c in cols}
+    missing, margin = {(c, i) for c in cols for i in range(len(qs))}, 2.0 / accuracy
+    while missing:
+        x = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+             for c in cols if any(c == m[0] for m in missing)}
+        ends = _bounds(df, x, qs, margin, accuracy)
+        # (column, quantile): the column, its values, lower and upper bound
+        around = {}
+        for k, c in enumerate(x):
+            for i in range(len(qs)):
+                if (c, i) in missing and ends[f"m{k}"]:
+                    around[c, i] = (x[c], ends[f"m{k}"], *ends[f"s{k}"][2 * i:2 * i + 2])
+        if not around:
+            break
+        found = _order_statistics(df, around, qs)
+        for (c, i), (low, high) in found.items():
+            part = qs[i] * (around[c, i][1] - 1) % 1
+            out[c][i] = low if low == high else low + part * (high - low)
+        missing, margin = set(around) - set(found), margin * 8
     return out
 
 
+def _order_statistics(df: DataFrame, around: dict, qs: list[float]) -> dict:
+    """The values at ranks floor and ceil of ``q (m - 1)``, where the bounds enclose both."""
+    inside = [(value >= lo) & (value <= hi) for value, _, lo, hi in around.values()]
+    below = Observation("values below the bounds")
+    counted = df.observe(below, *[F.count_if(value < lo).alias(str(n))
+                                  for n, (value, _, lo, _) in enumerate(around.values())])
+    hits = F.array(*[F.when(test, F.struct(F.lit(n).alias("n"), value.alias("value")))
+                     for n, (test, (value, *_)) in enumerate(zip(inside, around.values(), strict=True))])
+    near = kept(counted.where(reduce(or_, inside)).select(F.explode(F.array_compact(hits)).alias("hit"))
+                .select("hit.*"), "near-quantiles")
+    sizes = {r["n"]: r["count"] for r in near.groupBy("n").count().collect()}
+    ranks, before = [], 0
+    for n, ((_, i), (_, m, _, _)) in enumerate(around.items()):
+        first, size = below.get[str(n)], sizes.get(n, 0)
+        wanted = [math.floor(qs[i] * (m - 1)), math.ceil(qs[i] * (m - 1))]
+        if first <= wanted[0] and wanted[1] < first + size:
+            ranks += [(n, r, before + r - first) for r in sorted(set(wanted))]
+        before += size
+    if not ranks:
+        return {}
+    places = df.sparkSession.createDataFrame(ranks, "n int, rank long, place long")
+    numbered = bucket_offsets(near, ["n", "value"]).join(F.broadcast(places), "n")
+    hit = (F.col("place") >= F.col("_offset")) & (F.col("place") < F.col("_offset") + F.col("_size"))
+    values: dict[int, list] = {}
+    for row in numbered.where(hit).select("n", "rank", "value").orderBy("rank").collect():
+        values.setdefault(row["n"], []).append(row["value"])
+    keys = list(around)
+    return {keys[n]: (v[0], v[-1]) for n, v in values.items()}
+
+
 def _stats_rows(spark, quantiles: dict[str, list[float]], cols: list[str],
                 zero_iqr: float) -> DataFrame:
     rows = []

@@ -1,7 +1,7 @@
 """Dataset stage: labeled rows to scaled 30-row lookback samples with splits.
 
 Plan: 60-row gate and non-finite ticker drop (one exchange on ticker) ->
-global robust-scaler fit (a barrier, so its input is checkpointed) -> scale
+global robust-scaler fit (a barrier, so its input is written first) -> scale
 as a projection -> drop tickers with a non-finite scaled value -> number the
 samples on narrow rows with per-ticker offsets -> build the 30 x 30 arrays
 last, with a row-frame ``collect_list`` -> split by sample id.
@@ -24,6 +24,8 @@ from tickframe.operators.positions import bucket_offsets
 from tickframe.operators.scaler import (
     apply_robust_scaler, fit_robust_scaler, fit_robust_scaler_approx,
 )
+from tickframe.operators.splits import split_by_position
+from tickframe.sources.tables import kept
 
 SAMPLE_COLUMNS = ["sample_id", KEY, TIME, "x", "y", "split"]
 
@@ -46,15 +48,6 @@ def scale_labeled(rows: DataFrame, stats: DataFrame, cols: list[str] = FEATURE_C
     return drop_non_finite_series(scaled, cols).select(*LABELED_COLUMNS)
 
 
-def split_of(position: str, total: str, train: float = TRAIN_SHARE, val: float = VAL_SHARE):
-    """train below floor(train N), val below floor((train + val) N), else test."""
-    n = F.col(total).cast("double")
-    train_end = F.floor(n * F.lit(train))
-    val_end = F.floor(n * F.lit(train + val))
-    p = F.col(position)
-    return F.when(p < train_end, "train").when(p < val_end, "val").otherwise("test")
-
-
 def lookback_samples(scaled: DataFrame, lookback: int = LOOKBACK,
                      cols: list[str] = FEATURE_COLUMNS, train: float = TRAIN_SHARE,
                      val: float = VAL_SHARE) -> DataFrame:
@@ -70,7 +63,7 @@ def lookback_samples(scaled: DataFrame, lookback: int = LOOKBACK,
     window_x = F.collect_list(F.array(*cols)).over(w.rowsBetween(-lookback, -1))
     df = df.withColumn("x", window_x).where(F.col("_rn") > lookback)
     df = df.withColumn("sample_id", (F.col("_offset") + F.col("_rn") - lookback - 1).cast("long"))
-    df = df.withColumn("split", split_of("sample_id", "_total", train, val))
+    df = df.withColumn("split", split_by_position("sample_id", "_total", train, val))
     return df.select("sample_id", KEY, TIME, "x", F.col(TARGET).cast("float").alias("y"), "split")
 
 
@@ -86,7 +79,7 @@ def newest_windows(scaled: DataFrame, lookback: int = LOOKBACK,
 def scaled_rows(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
                 approximate: bool = False) -> DataFrame:
     """The labeled rows that samples are cut from, robustly scaled."""
-    rows = scaler_input(labeled, min_rows).checkpoint()
+    rows = kept(scaler_input(labeled, min_rows), "scaler-rows")
     return scale_labeled(rows, fit_scaler(rows, approximate))
 
 
@@ -105,7 +98,7 @@ def dataset_trace(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
     per = labeled.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(all_finite(FEATURE_COLUMNS + [TARGET]).cast("int")).alias("ok_pre"))
-    rows = scaler_input(labeled, min_rows).checkpoint()
+    rows = kept(scaler_input(labeled, min_rows), "scaler-rows")
     stats = fit_scaler(rows, approximate)
     scaled = apply_robust_scaler(rows, stats)
     post = scaled.groupBy(KEY).agg(F.min(all_finite(FEATURE_COLUMNS).cast("int")).alias("ok_post"))

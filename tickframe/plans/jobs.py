@@ -21,13 +21,17 @@ from tickframe.operators import (
 from tickframe.operators.series import sort_bars
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
-from tickframe.plans.features import annotated_features, features_from_annotated
+from tickframe.plans.features import (
+    FLOAT_COLUMNS, annotated_features, features_from_annotated, to_float,
+)
 from tickframe.plans.features import build_features as features_of
 from tickframe.plans.labels import build_labels as labels_of, with_raw_label
 from tickframe.plans.workspace import Workspace
 from tickframe.sources import bar_files
 from tickframe.sources.price_directory import read_price_directory
-from tickframe.sources.tables import read_table, read_versioned, table_path, write_new_version
+from tickframe.sources.tables import (
+    kept, read_table, read_versioned, table_path, write_new_version,
+)
 from tickframe.streaming.feed import FeedJobs, merge_feed_into_bars
 
 
@@ -243,7 +247,7 @@ def robust_scaler_stats_approx(spark, tables_dir):
 
 def scale_features(spark, tables_dir):
     """Labeled rows with robustly scaled features (label unscaled)."""
-    rows = _scaler_rows(spark, tables_dir, "scale_features").checkpoint()
+    rows = kept(_scaler_rows(spark, tables_dir, "scale_features"), "scaler-rows")
     return ds.scale_labeled(rows, ds.fit_scaler(rows))
 
 
@@ -309,7 +313,8 @@ def label_stats(spark, tables_dir):
 
 def _trace(spark, tables_dir, job):
     stages = PanelStages(spark, tables_dir, job)
-    annotated = stages.ws.write(annotated_features(stages.bars()), "annotated")
+    complete = to_float(annotated_features(stages.bars()).where("_complete"), FLOAT_COLUMNS)
+    annotated = stages.ws.write(complete, "complete_rows")
     features = stages.ws.write(features_from_annotated(annotated), "features")
     labeled = stages.labeled(features)
     trace = reports.stage_trace(stages.bars(), features, labeled, annotated)
@@ -656,7 +661,7 @@ def walk_forward_forecast(spark, tables_dir):
 
 def feature_drift(spark, tables_dir):
     """Per feature and year: median, IQR and the median's shift from the global scaler."""
-    rows = _scaler_rows(spark, tables_dir, "feature_drift").checkpoint()
+    rows = kept(_scaler_rows(spark, tables_dir, "feature_drift"), "scaler-rows")
     return reports.feature_drift(rows, ds.fit_scaler(rows))
 
 

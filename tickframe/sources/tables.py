@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,16 @@ def work_root(spark: SparkSession) -> str:
         "checkpoints are written there")
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder of the shared work folder and returns a DataFrame reading it.
+
+    Cuts the lineage like ``checkpoint``, but later steps read only the columns they need.
+    """
+    path = os.path.join(work_root(df.sparkSession), "tickframe", "steps", f"{name}-{uuid.uuid4().hex}")
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
