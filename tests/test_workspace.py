@@ -3,7 +3,11 @@
 import os
 import shutil
 
+import pytest
+from pyspark.sql import functions as F
+
 from tickframe.plans import jobs, workspace
+from tickframe.plans.features import build_features
 from tickframe.plans.workspace import Workspace
 
 
@@ -36,3 +40,29 @@ def test_new_feed_file_adds_to_the_stored_panel(spark, sf_small, tmp_path):
     assert one <= {(r.ticker, r.date) for r in two}
     again = jobs.upsert_feed_into_bars(spark, str(tmp_path)).collect()
     assert sorted(map(str, again)) == sorted(map(str, two))
+
+
+@pytest.mark.parametrize("job", ["upsert_feed_into_bars", "upsert_files_into_bars", "refresh_features"])
+def test_bars_added_between_runs_arrive(spark, sf_small, tmp_path, job):
+    """A new ticker and a new date in the bar table reach the stored tables at the next run."""
+    for name in ("price_files", "exchanges", "bar_feed"):
+        os.symlink(os.path.join(sf_small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    bars = spark.read.parquet(os.path.join(sf_small, "daily_bars.parquet"))
+    series = bars.groupBy("ticker").agg(F.count("*").alias("n"), F.max("date").alias("last"), F.min("close").alias("least"))
+    one = series.where("least > 0").orderBy(F.desc("n"), "ticker").first()
+    longer = bars.where(F.col("ticker") == one.ticker)
+    path = str(tmp_path / "daily_bars.parquet")
+    bars.where((F.col("ticker") != one.ticker) | (F.col("date") < one["last"])).coalesce(1).write.parquet(path)
+    run = lambda: getattr(jobs, job)(spark, str(tmp_path))
+    run().count()
+    last = longer.where(F.col("date") == one["last"])
+    last.unionByName(longer.withColumn("ticker", F.lit("ADDED"))).coalesce(1).write.mode("append").parquet(path)
+    got = run()
+    assert not got.where("ticker = 'ADDED'").isEmpty()
+    if job == "refresh_features":
+        merged = jobs.upsert_feed_into_bars(spark, str(tmp_path))
+        expected = build_features(merged)
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    else:
+        assert got.where((F.col("ticker") == one.ticker) & (F.col("date") == one["last"])).count() == 1
+        assert got.where("ticker = 'ADDED'").count() == longer.count()

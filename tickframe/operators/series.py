@@ -42,6 +42,19 @@ def union_sources(dfs: list[DataFrame]) -> DataFrame:
     return out
 
 
+def changed_series(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
+    """The ``key`` of every series whose rows differ between two tables with the same columns.
+
+    Each table is reduced to one checksum a series before anything is compared.
+    """
+    def checksums(df: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[F.col(c) for c in old.columns])
+        return df.groupBy(key).agg(F.struct(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 24))).alias("sums"))
+
+    both = checksums(old).alias("a").join(checksums(new).alias("b"), key, "full")
+    return both.where(~F.col("a.sums").eqNullSafe(F.col("b.sums"))).select(key)
+
+
 def apply_per_series(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                      min_rows: int = 60, key: str = KEY, time: str = TIME) -> DataFrame:
     """Runs a pandas table -> table function on each series in date order.

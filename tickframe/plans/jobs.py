@@ -18,7 +18,7 @@ from tickframe.constants import (
 from tickframe.operators import (
     forecast, gates, indicators, metrics, profile, ranking, splits, walk_forward,
 )
-from tickframe.operators.series import sort_bars
+from tickframe.operators.series import changed_series, sort_bars
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
 from tickframe.plans.features import (
@@ -32,7 +32,7 @@ from tickframe.sources.price_directory import read_price_directory
 from tickframe.sources.tables import (
     kept, read_table, read_versioned, table_path, write_new_version,
 )
-from tickframe.streaming.feed import FeedJobs, merge_feed_into_bars
+from tickframe.streaming.feed import FeedJobs, merge_feed_into_bars, mergeable_bars
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,8 +449,8 @@ def _ingest(files: DataFrame, venues: DataFrame, ws: Workspace) -> tuple[DataFra
     """
     statuses = ws.write(ingest.file_statuses(files, venues), "files")
     ingest.require_kept(statuses)
-    kept = files.join(statuses.where("status = 'kept'").select("path"), "path", "left_semi")
-    return statuses, ws.write(ingest.ingest_bars(kept, venues, statuses), "bars")
+    own = files.join(statuses.where("status = 'kept'").select("path"), "path", "left_semi")
+    return statuses, ws.write(ingest.ingest_bars(own, venues, statuses), "bars")
 
 
 def ingest_directory(spark, root: str, exchanges: DataFrame, out: Workspace) -> DataFrame:
@@ -474,15 +474,16 @@ def ingest_audit(spark, tables_dir):
 
 
 def upsert_files_into_bars(spark, tables_dir):
-    """Merges the bars of a file drop into the stored panel; file values win."""
+    """Merges the bars of all file drops so far into the bar panel; file values win."""
     ws = Workspace(spark, tables_dir, "upsert_files_into_bars", lasting=True)
     _, new = _ingest(*_file_drop(spark, tables_dir),
                      Workspace(spark, tables_dir, "upsert_files_into_bars"))
-    panel_root = ws.path("panel")
-    stored = read_versioned(spark, panel_root)
-    stored = stored if stored is not None else _bars(spark, tables_dir)
-    write_new_version(ingest.merge_bars(stored, new), panel_root)
-    return read_versioned(spark, panel_root)
+    dropped = read_versioned(spark, ws.path("file_bars"))
+    write_new_version(new if dropped is None else ingest.merge_bars(dropped, new),
+                      ws.path("file_bars"))
+    merged = ingest.merge_bars(_bars(spark, tables_dir), read_versioned(spark, ws.path("file_bars")))
+    write_new_version(merged, ws.path("panel"))
+    return read_versioned(spark, ws.path("panel"))
 
 
 def run_data_stages(spark, tables_dir):
@@ -555,35 +556,44 @@ def stream_feed_bars(spark, tables_dir):
     return _feed_jobs(spark, tables_dir, "stream_feed_bars")[0].final_bars()
 
 
+def _fed_panel(bars: DataFrame, final: DataFrame, ws: Workspace) -> DataFrame:
+    """``bars`` with the final feed bars merged in, those of earlier runs included.
+
+    Only merged bars are stored from run to run, so new rows of ``bars`` always count.
+    """
+    fed = read_versioned(bars.sparkSession, ws.path("feed_bars"))
+    merged = merge_feed_into_bars(bars if fed is None else ingest.merge_bars(bars, fed), final)
+    days = mergeable_bars(final).select(KEY, F.col("trade_date").alias(TIME))
+    days = days if fed is None else days.union(fed.select(KEY, TIME))
+    write_new_version(merged.join(days, [KEY, TIME], "left_semi"), ws.path("feed_bars"))
+    return ingest.merge_bars(bars, read_versioned(bars.sparkSession, ws.path("feed_bars")))
+
+
 def upsert_feed_into_bars(spark, tables_dir):
-    """Merges each day's final valid feed bar into the stored bar panel."""
+    """Merges each day's final valid feed bar into the bar panel."""
     jobs_, ws = _feed_jobs(spark, tables_dir, "upsert_feed_into_bars")
-    final = jobs_.final_bars()
-    panel_root = ws.path("panel")
-    stored = read_versioned(spark, panel_root)
-    stored = stored if stored is not None else _bars(spark, tables_dir)
-    write_new_version(merge_feed_into_bars(stored, final), panel_root)
-    return read_versioned(spark, panel_root)
+    panel = _fed_panel(_bars(spark, tables_dir), jobs_.final_bars(), ws)
+    write_new_version(panel, ws.path("panel"))
+    return read_versioned(spark, ws.path("panel"))
 
 
 def refresh_features(spark, tables_dir):
     """Merges the feed into the bar panel and recomputes the features of changed tickers.
 
-    The feature table is written before the panel. A run stopped in between
-    leaves the old panel, so the next one finds the same changes again.
+    A ticker has changed if its rows differ from those of the stored panel, be it by the
+    feed or by new bars. The feature table is written before the panel. A run stopped in
+    between leaves the old panel, so the next one finds the same changes again.
     """
     jobs_, ws = _feed_jobs(spark, tables_dir, "refresh_features")
-    final = jobs_.final_bars()
     panel_root, features_root = ws.path("panel"), ws.path("features")
+    bars = _bars(spark, tables_dir).select(*BAR_COLUMNS)
     panel = read_versioned(spark, panel_root)
-    panel = (panel if panel is not None else _bars(spark, tables_dir)).select(*BAR_COLUMNS)
+    panel = panel.select(*BAR_COLUMNS) if panel is not None else bars
     if read_versioned(spark, features_root) is None:
         write_new_version(features_of(panel), features_root)
     features = read_versioned(spark, features_root)
-    merged = merge_feed_into_bars(panel, final)
-    fed = final.select(KEY, F.col("trade_date").alias(TIME))
-    changed = merged.join(fed, [KEY, TIME], "left_semi").subtract(panel).select(KEY).distinct()
-    changed = changed.checkpoint()
+    merged = kept(_fed_panel(bars, jobs_.final_bars(), ws), "merged-bars")
+    changed = kept(changed_series(panel, merged), "changed-tickers")
     if changed.isEmpty():
         return features
     fresh = features_of(merged.join(changed, KEY, "left_semi"))
