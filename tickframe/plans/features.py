@@ -16,8 +16,10 @@ from tickframe.constants import (
     BAR_COLUMNS, FEATURE_TABLE_COLUMNS, INDICATOR_COLUMNS, KEY, MIN_DATE,
     MIN_FEATURE_ROWS, MIN_HISTORY, PRICE_VOLUME_COLUMNS, TIME,
 )
-from tickframe.operators.gates import all_finite, filter_since, keep_min_rows
-from tickframe.operators.indicators import add_indicators
+from tickframe.operators.gates import (
+    all_finite, filter_since, keep_min_rows, keep_min_rows_joined,
+)
+from tickframe.operators.long_series import RANGE_ROWS, add_indicators_in_ranges
 
 FLOAT_COLUMNS = PRICE_VOLUME_COLUMNS + INDICATOR_COLUMNS
 
@@ -27,29 +29,34 @@ def to_float(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("float") for c in cols})
 
 
-def annotated_features(bars: DataFrame, min_date: str = MIN_DATE,
-                       min_history: int = MIN_HISTORY) -> DataFrame:
+def annotated_features(bars: DataFrame, min_date: str = MIN_DATE, min_history: int = MIN_HISTORY,
+                       long: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Bars since ``min_date`` of long enough tickers with all 24 indicators (double)
-    and ``_complete``: whether the row holds no missing or non-finite value."""
+    and ``_complete``: whether the row holds no missing or non-finite value.
+
+    ``long`` names the series that are too long for one task (``long_series``)."""
     df = filter_since(bars.select(*BAR_COLUMNS), min_date)
-    df = keep_min_rows(df, min_history, time=TIME)
-    df = add_indicators(df)
+    df = keep_min_rows_joined(df, min_history) if long is not None else keep_min_rows(df, min_history, time=TIME)
+    df = add_indicators_in_ranges(df, long, range_rows=range_rows)
     complete = all_finite(FLOAT_COLUMNS) & F.col(KEY).isNotNull() & F.col(TIME).isNotNull() \
         & F.col("exchange").isNotNull()
     return df.withColumn("_complete", complete)
 
 
-def features_from_annotated(annotated: DataFrame, min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
+def features_from_annotated(annotated: DataFrame, min_rows: int = MIN_FEATURE_ROWS,
+                            long: DataFrame | None = None) -> DataFrame:
     """Complete rows of tickers keeping at least ``min_rows`` of them, floats stored as float."""
     df = annotated.where("_complete").drop("_complete")
-    df = keep_min_rows(df, min_rows)
+    df = keep_min_rows_joined(df, min_rows) if long is not None else keep_min_rows(df, min_rows)
     return to_float(df, FLOAT_COLUMNS).select(*FEATURE_TABLE_COLUMNS)
 
 
 def build_features(bars: DataFrame, min_date: str = MIN_DATE, min_history: int = MIN_HISTORY,
-                   min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
+                   min_rows: int = MIN_FEATURE_ROWS, long: DataFrame | None = None,
+                   range_rows: int = RANGE_ROWS) -> DataFrame:
     """The feature table: complete indicator rows of tickers keeping ``min_rows`` rows."""
-    return features_from_annotated(annotated_features(bars, min_date, min_history), min_rows)
+    annotated = annotated_features(bars, min_date, min_history, long, range_rows)
+    return features_from_annotated(annotated, min_rows, long)
 
 
 def feature_trace(bars: DataFrame, annotated: DataFrame | None = None, min_date: str = MIN_DATE,

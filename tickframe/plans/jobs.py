@@ -18,6 +18,9 @@ from tickframe.constants import (
 from tickframe.operators import (
     forecast, gates, indicators, metrics, profile, ranking, splits, walk_forward,
 )
+from tickframe.operators.long_series import (
+    add_indicators_in_ranges, is_recursive, long_series,
+)
 from tickframe.operators.series import changed_series, sort_bars
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
@@ -41,8 +44,8 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _indicator_job(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     bars = _bars(spark, tables_dir).select(*BAR_COLUMNS)
-    out = indicators.add_indicators(bars, columns)
-    return out.select(KEY, TIME, *columns)
+    long = long_series(bars) if any(map(is_recursive, columns)) else None
+    return add_indicators_in_ranges(bars, long, columns).select(KEY, TIME, *columns)
 
 
 # ---------------------------------------------------------------- indicators
@@ -192,7 +195,8 @@ class PanelStages:
         return _bars(self.spark, self.tables_dir).select(*BAR_COLUMNS)
 
     def features(self) -> DataFrame:
-        return self.ws.write(features_of(self.bars()), "features")
+        bars = self.bars()
+        return self.ws.write(features_of(bars, long=long_series(bars)), "features")
 
     def labeled(self, features: DataFrame | None = None) -> DataFrame:
         labeled = self.ws.write(labels_of(features if features is not None else self.features()),
