@@ -68,7 +68,7 @@ def test_short_series_need_no_cut(bars):
     assert long_series(bars, 100_000) is None
     assert set(add_indicators_in_ranges(bars, None).columns) == {*bars.columns, *INDICATOR_COLUMNS}
     with pytest.raises(ValueError):
-        add_indicators_in_ranges(bars, bars.select("ticker").distinct(), range_rows=100)
+        add_indicators_in_ranges(bars, long_series(bars, 50), range_rows=100)
 
 
 def test_feature_table_of_long_series(spark, bars):

@@ -42,8 +42,8 @@ def longest_period(columns: Iterable[str], periods: Periods) -> int:
 
 
 def long_series(df: DataFrame, range_rows: int = RANGE_ROWS, key: str = KEY) -> DataFrame | None:
-    """The ``key`` of every series of more than ``range_rows`` rows; None if there is none."""
-    found = df.groupBy(key).count().where(F.col("count") > range_rows).select(key)
+    """``key`` and ``rows`` of every series of more than ``range_rows`` rows; None if there is none."""
+    found = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > range_rows)
     return None if found.isEmpty() else kept(found, "long-series")
 
 
@@ -55,7 +55,7 @@ def cut(df: DataFrame, range_rows: int, copied: int, key: str, time: str) -> Dat
     here = F.floor(row / range_rows)
     ranges = F.when(row % range_rows >= range_rows - copied, F.array(here, here + 1)).otherwise(F.array(here))
     return placed.withColumns({RANGE: F.explode(ranges), OWN: here}).withColumns(
-        {OWN: F.col(RANGE) == F.col(OWN), SERIES: F.struct(key, RANGE)}).drop("_place", "_first")
+        {OWN: F.col(RANGE) == F.col(OWN), SERIES: F.xxhash64(key, RANGE)}).drop("_place", "_first")
 
 
 def passed_on(computed: DataFrame, columns: list[str], key: str, time: str) -> DataFrame:
@@ -105,6 +105,9 @@ def add_indicators_in_ranges(df: DataFrame, long: DataFrame | None, columns: Ite
     short = add_indicators(df.join(long, key, "left_anti"), columns, key, time, periods=periods)
     recursive = [c for c in columns if is_recursive(c)]
     rows = cut(df.join(long, key, "left_semi"), range_rows, copied, key, time)
+    # Far more partitions than ranges, so that hardly two ranges share a task.
+    ranges = long.agg(F.sum(F.ceil(F.col("rows") / range_rows))).first()[0] or 1
+    rows = rows.repartition(4 * int(ranges), SERIES)
     order = Window.partitionBy(SERIES).orderBy(time)
     moves = F.coalesce(F.col("close") != F.lag("close").over(order), F.lit(False))
     rows = rows.withColumn(MOVED, moves).withColumn(MOVED, F.max(MOVED).over(order.rowsBetween(Window.unboundedPreceding, 0)))
