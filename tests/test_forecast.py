@@ -1,6 +1,6 @@
 """Forecasting: the ridge forecaster's held-out error and the LSTM forward pass."""
 
-import math
+import datetime as dt
 import os
 
 import numpy as np
@@ -8,18 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
+from tickframe.constants import TARGET
 from tickframe.operators import forecast
+from tickframe.operators.sample_blocks import sample_blocks, windows_in
 from tickframe.plans import jobs
+from tickframe.plans.dataset import lookback_samples
 
 
 def test_forecaster_beats_bound_on_test(spark):
     tables = os.path.join(data_root(), "sf0.01")
     out = jobs.fit_forecaster(spark, tables)
-    samples = jobs.PanelStages(spark, tables, "fit_forecaster").ws.path("samples")
-    train_mean = spark.read.parquet(samples).where("split = 'train'").agg(F.avg("y")).first()[0]
+    samples = jobs.PanelStages(spark, tables, "forecast_test").sample_index()
+    train_mean = samples.where("split = 'train'").agg(F.avg("y")).first()[0]
     rows = out.toPandas()
     assert set(rows["split"]) <= {"val", "test"}
     assert rows["sample_id"].is_unique
+    assert len(rows) == samples.where("split <> 'train'").count()
     assert np.isfinite(rows["y_hat"]).all() and (rows["y_hat"].abs() <= 1).all()
     test = rows[rows["split"] == "test"]
     mae = (test["y_hat"] - test["y"]).abs().mean()
@@ -61,14 +65,40 @@ def test_lstm_forward_matches_textbook_cell():
     assert np.allclose(forecast.lstm_forward(x, w), naive_lstm(x, w), atol=1e-5)
 
 
-def test_scoring_covers_every_sample(spark):
+def scaled_rows(spark):
+    """Three tickers: less than, exactly and more than a window and several blocks."""
     rng = np.random.default_rng(9)
-    rows = [(i, "T", None, "train", float(rng.normal()),
-             [[float(v) for v in rng.normal(size=4)] for _ in range(30)]) for i in range(50)]
-    df = spark.createDataFrame(rows, "sample_id long, ticker string, date date, split string, "
-                                     "y float, x array<array<float>>")
+    rows = [(ticker, dt.date(2000, 1, 1) + dt.timedelta(days=i), float(rng.normal()), *map(float, rng.normal(size=4)))
+            for ticker, n in (("A", 7), ("B", 9), ("C", 100)) for i in range(n)]
+    return spark.createDataFrame(rows, f"ticker string, date date, {TARGET} float, a float, b float, c float, d float")
+
+
+def test_blocks_hold_the_samples(spark):
+    cols = ["a", "b", "c", "d"]
+    want = lookback_samples(scaled_rows(spark), 8, cols).orderBy("sample_id").collect()
+    blocks = sample_blocks(scaled_rows(spark), 8, cols, 16)
+    batches = blocks.orderBy("sample_id").toArrow().to_batches()
+    got = [w for b in batches for _, part in windows_in(b) for w in part]
+    assert len(got) == len(want) == 93
+    assert all((np.array(w["x"], np.float32) == g).all() for w, g in zip(want, got, strict=True))
+    scored = forecast.score_blocks(blocks, lambda x: x[:, -1, 0]).orderBy("sample_id").collect()
+    assert [(r.sample_id, r.ticker, r.date, r.split, r.y) for r in scored] == [(r.sample_id, r.ticker, r.date, r.split, r.y) for r in want]
     w = forecast.init_lstm_weights(4, 5, 1, seed=1)
-    got = forecast.score_sequences(df, w).orderBy("sample_id").toPandas()
-    want = forecast.lstm_forward(np.array([r[5] for r in rows], dtype=np.float32), w)
-    assert len(got) == 50 and np.allclose(got["y_hat"], want, atol=1e-6)
-    assert all(math.isfinite(v) and abs(v) <= 1 for v in got["y_hat"])
+    hats = [r.y_hat for r in forecast.score_sequences(blocks, w).orderBy("sample_id").collect()]
+    assert np.allclose(hats, forecast.lstm_forward(np.array([r["x"] for r in want], np.float32), w), atol=1e-6)
+
+
+def test_one_pass_gives_the_ridge_model(spark):
+    """The model from product sums is that of a direct fit to all train samples."""
+    cols = ["a", "b", "c", "d"]
+    blocks = sample_blocks(scaled_rows(spark), 8, cols, 16)
+    model, penalty = forecast.fit_forecaster(blocks)
+    train = lookback_samples(scaled_rows(spark), 8, cols).where("split = 'train'").collect()
+    x, y = np.array([np.ravel(r["x"]) for r in train]), np.array([r["y"] for r in train])
+    z = (x - x.mean(0)) / x.std(0)
+    direct = np.linalg.solve(z.T @ z / len(z) + penalty * np.eye(z.shape[1]), z.T @ (y - y.mean()) / len(z))
+    assert penalty in forecast.PENALTIES and np.allclose(model[3], direct, atol=1e-9)
+    sums = np.column_stack([np.ones(len(x)), x, y])
+    assert forecast.squared_error(sums.T @ sums, model) == pytest.approx(np.mean((y - y.mean() - z @ direct) ** 2))
+    with pytest.raises(ValueError):
+        forecast.fit_forecaster(blocks.limit(0))

@@ -9,7 +9,7 @@ their bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.constants import KEY, TIME, TRAIN_SHARE, VAL_SHARE
@@ -20,11 +20,11 @@ _HASH_BUCKET_BITS = 12
 _ID_BUCKET = 1 << 16
 
 
-def split_by_position(position: str, total: str, train: float = TRAIN_SHARE,
+def split_by_position(position: str | Column, total: str, train: float = TRAIN_SHARE,
                       val: float = VAL_SHARE):
     """train below floor(train N), val below floor((train + val) N), else test."""
     n = F.col(total).cast("double")
-    p = F.col(position)
+    p = F.col(position) if isinstance(position, str) else position
     return (F.when(p < F.floor(n * F.lit(train)), "train")
             .when(p < F.floor(n * F.lit(train + val)), "val").otherwise("test"))
 

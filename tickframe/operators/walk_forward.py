@@ -62,7 +62,7 @@ def product_sums(samples: DataFrame, year: str) -> DataFrame:
     return parts.groupBy("year", "place").agg(F.sum("total").alias("total"))
 
 
-def solve(sums: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, float]:
+def solve(sums: np.ndarray, shrink: float = SHRINK) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, float]:
     """Samples, input means and deviations, weights and mean label of the ridge model that product sums give."""
     n = sums[0, 0]
     mean = sums[0, 1:] / n
@@ -71,7 +71,7 @@ def solve(sums: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, fl
     varies = variance > 1e-10 * (1 + mean[:-1] ** 2)
     deviation = np.sqrt(np.where(varies, variance, 1.0))
     scaled = np.where(np.outer(varies, varies), spread[:-1, :-1] / np.outer(deviation, deviation), 0.0)
-    weights = np.linalg.solve(scaled + SHRINK * np.eye(len(scaled)), np.where(varies, spread[:-1, -1] / deviation, 0.0))
+    weights = np.linalg.solve(scaled + shrink * np.eye(len(scaled)), np.where(varies, spread[:-1, -1] / deviation, 0.0))
     return round(n), mean[:-1], deviation, weights, float(mean[-1])
 
 

@@ -21,6 +21,7 @@ from tickframe.operators import (
 from tickframe.operators.long_series import (
     add_indicators_in_ranges, is_recursive, long_series,
 )
+from tickframe.operators.sample_blocks import sample_blocks
 from tickframe.operators.series import changed_series, sort_bars
 from tickframe.plans import dataset as ds
 from tickframe.plans import ingest, reports
@@ -209,6 +210,10 @@ class PanelStages:
         index = ds.lookback_samples(ds.scaled_rows(self.labeled())).drop("x")
         return self.ws.write(index, "sample_index")
 
+    def sample_blocks(self) -> DataFrame:
+        """The samples for readers that cut windows themselves: each row is stored once."""
+        return self.ws.write(sample_blocks(ds.scaled_rows(self.labeled())), "sample_blocks")
+
     def samples(self, labeled: DataFrame | None = None) -> DataFrame:
         labeled = labeled if labeled is not None else self.labeled()
         samples = self.ws.write(ds.build_dataset(labeled), "samples", ["split"])
@@ -616,10 +621,10 @@ def fit_forecaster(spark, tables_dir):
     The fitted model is saved beside the job's tables.
     """
     stages = PanelStages(spark, tables_dir, "fit_forecaster")
-    samples = stages.samples()
-    model, _ = forecast.fit_forecaster(samples)
-    model.write().overwrite().save(stages.ws.path("model"))
-    return forecast.forecast(model, samples)
+    blocks = stages.sample_blocks()
+    model, _ = forecast.fit_forecaster(blocks)
+    forecast.save_ridge(spark, model, stages.ws.path("model"))
+    return forecast.forecast(model, blocks)
 
 
 def trained_weights(spark, tables_dir) -> dict:
@@ -642,8 +647,8 @@ def score_sequences(spark, tables_dir, weights_path: str | None = None):
     """
     weights = forecast.load_weights(spark, weights_path) if weights_path \
         else trained_weights(spark, tables_dir)
-    samples = PanelStages(spark, tables_dir, "score_sequences").samples()
-    return forecast.score_sequences(samples, weights)
+    return forecast.score_sequences(
+        PanelStages(spark, tables_dir, "score_sequences").sample_blocks(), weights)
 
 
 def forecast_next_day(spark, tables_dir):
