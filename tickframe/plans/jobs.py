@@ -16,8 +16,9 @@ from tickframe.constants import (
     BAR_COLUMNS, FEATURE_COLUMNS, KEY, PRICE_VOLUME_COLUMNS, TARGET, TIME,
 )
 from tickframe.operators import (
-    forecast, gates, indicators, metrics, profile, ranking, splits, walk_forward,
+    forecast, gates, indicators, metrics, profile, ranking, regimes, splits, walk_forward,
 )
+from tickframe.operators.backtest import backtest
 from tickframe.operators.long_series import (
     add_indicators_in_ranges, is_recursive, long_series,
 )
@@ -663,10 +664,7 @@ def forecast_next_day(spark, tables_dir):
     return forecast.score_windows(tests.unionByName(newest), weights)
 
 
-def walk_forward_forecast(spark, tables_dir):
-    """Each calendar year's samples, forecast by a model that learned from earlier years alone."""
-    stages = PanelStages(spark, tables_dir, "walk_forward_forecast")
-    features = stages.features()
+def _walk_forward(stages: PanelStages, features: DataFrame) -> DataFrame:
     labeled = stages.labeled(features)
     tickers = ds.scaled_rows(labeled).select(KEY).distinct()
     # A label is known on its ticker's next feature row; after the last labeled row that is the last one.
@@ -678,6 +676,26 @@ def walk_forward_forecast(spark, tables_dir):
     return walk_forward.walk_forward(samples, "known")
 
 
+def walk_forward_forecast(spark, tables_dir):
+    """Each calendar year's samples, forecast by a model that learned from earlier years alone."""
+    stages = PanelStages(spark, tables_dir, "walk_forward_forecast")
+    return _walk_forward(stages, stages.features())
+
+
+def backtest_forecasts(spark, tables_dir):
+    """Daily positions on the walk-forward forecasts, their returns, running total and drawdown."""
+    stages = PanelStages(spark, tables_dir, "backtest_forecasts")
+    features = stages.features()
+    forecasts = stages.ws.write(_walk_forward(stages, features), "forecasts")
+    return backtest(forecasts.select(KEY, TIME, "y_hat"), features)
+
+
+def volatility_regimes(spark, tables_dir):
+    """Each ticker's history cut into calm and turbulent regimes."""
+    return regimes.volatility_regimes(
+        PanelStages(spark, tables_dir, "volatility_regimes").features())
+
+
 def feature_drift(spark, tables_dir):
     """Per feature and year: median, IQR and the median's shift from the global scaler."""
     rows = kept(_scaler_rows(spark, tables_dir, "feature_drift"), "scaler-rows")
