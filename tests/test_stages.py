@@ -250,3 +250,19 @@ def test_global_numbering_over_many_partitions(spark):
     df = spark.range(3000).selectExpr("id * 7919 % 3000 v").selectExpr("v", "floor(v / 11) b")
     got = global_positions(df, ["b"], ["v"], keep_total="n").collect()
     assert len(got) == 3000 and all(r["position"] == r["v"] and r["n"] == 3000 for r in got)
+
+
+def test_dataset_of_an_extended_table(spark):
+    """Further numeric columns widen the windows and change nothing else; text columns don't count."""
+    labeled = build_labels(build_features(spark.read.parquet(
+        os.path.join(data_root(), "sf0.001", "daily_bars.parquet"))))
+    plain = ds.build_dataset(labeled)
+    more = labeled.withColumnRenamed("date", "Date").withColumns({
+        "note": F.lit("own"), "day": F.dayofyear("Date").cast("long")})
+    wide = ds.build_dataset(more)
+    names = wide.schema["x"].metadata["features"]
+    assert names == [*plain.schema["x"].metadata["features"], "day"] and len(names) == 31
+    cut = wide.withColumn("x", F.transform("x", lambda r: F.slice(r, 1, 30)))
+    assert plain.count() > 0 and cut.exceptAll(plain).isEmpty() and plain.exceptAll(cut).isEmpty()
+    with pytest.raises(ValueError):
+        ds.build_dataset(labeled.drop("date"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.constants import (
-    FEATURE_COLUMNS, KEY, LABELED_COLUMNS, LOOKBACK, MIN_DATASET_ROWS, SPLITS, TARGET, TIME,
+    FEATURE_COLUMNS, KEY, LOOKBACK, MIN_DATASET_ROWS, SPLITS, TARGET, TIME,
     TRAIN_SHARE, VAL_SHARE,
 )
 from tickframe.operators.gates import all_finite, drop_non_finite_series, keep_min_rows
@@ -24,6 +24,7 @@ from tickframe.operators.positions import bucket_offsets
 from tickframe.operators.scaler import (
     apply_robust_scaler, fit_robust_scaler, fit_robust_scaler_approx,
 )
+from tickframe.operators.series import feature_columns, resolve_time_column
 from tickframe.operators.splits import split_by_position
 from tickframe.sources.tables import kept
 
@@ -45,7 +46,7 @@ def fit_scaler(rows: DataFrame, approximate: bool = False,
 def scale_labeled(rows: DataFrame, stats: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Scaled features (float) with tickers holding a non-finite scaled value dropped."""
     scaled = apply_robust_scaler(rows, stats, cols)
-    return drop_non_finite_series(scaled, cols).select(*LABELED_COLUMNS)
+    return drop_non_finite_series(scaled, cols).select(*rows.columns)
 
 
 def lookback_samples(scaled: DataFrame, lookback: int = LOOKBACK,
@@ -76,17 +77,24 @@ def newest_windows(scaled: DataFrame, lookback: int = LOOKBACK,
     return df.where(F.col("_next").isNull() & (F.size("x") == lookback)).drop("_next")
 
 
-def scaled_rows(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
-                approximate: bool = False) -> DataFrame:
+def scaled_rows(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS, approximate: bool = False,
+                cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """The labeled rows that samples are cut from, robustly scaled."""
-    rows = kept(scaler_input(labeled, min_rows), "scaler-rows")
-    return scale_labeled(rows, fit_scaler(rows, approximate))
+    rows = kept(scaler_input(labeled.select(KEY, TIME, *cols, TARGET), min_rows, cols), "scaler-rows")
+    return scale_labeled(rows, fit_scaler(rows, approximate, cols), cols)
 
 
 def build_dataset(labeled: DataFrame, lookback: int = LOOKBACK, min_rows: int = MIN_DATASET_ROWS,
                   approximate: bool = False) -> DataFrame:
-    """Samples (sample_id, ticker, date, x, y, split) from the labeled table."""
-    return lookback_samples(scaled_rows(labeled, min_rows, approximate), lookback)
+    """Samples (sample_id, ticker, date, x, y, split) from any labeled table.
+
+    Dates come from column ``Date``, else ``date``. Features are all numeric columns but the
+    target, in table order; the metadata of ``x`` has their names as ``features``.
+    """
+    labeled = resolve_time_column(labeled)
+    cols = feature_columns(labeled)
+    samples = lookback_samples(scaled_rows(labeled, min_rows, approximate, cols), lookback, cols)
+    return samples.withMetadata("x", {"features": cols})
 
 
 def dataset_trace(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
