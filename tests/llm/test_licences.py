@@ -1,9 +1,12 @@
 """Licence lookup: equal forms match, other texts don't, and the plan has no Python."""
 
+import textwrap
 from pathlib import Path
 
+import pytest
+
 import tickframe.llm
-from tickframe.llm.licence_texts import BSD_3, BSD_END, MIT
+from tickframe.llm.licence_texts import BSD_3, BSD_END, MIT, SHORT
 from tickframe.llm.licences import find_licences, known_licences, licence_matches
 
 
@@ -33,6 +36,16 @@ def test_long_licences_and_headings(spark, docs):
     assert sorted((r.doc_id, r.licence) for r in found) == [*enumerate([*names, "BSD-3-Clause", "Apache-2.0"])]
 
 
+@pytest.mark.parametrize("holder", ["Copyright (c) 2020 Someone", "Copyright Jane van Made-Up", "© 2021 Someone, all rights reserved"])
+def test_texts_wrapped_at_any_width(spark, docs, holder):
+    """Wrapped lines that begin with "copyright" belong to the text; made-up holders don't."""
+    fill = lambda text, width: "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))
+    names, widths = list(SHORT), range(60, 101)
+    rows = [(i * 1000 + w, f"{holder}\nAll rights reserved.\n\n{fill(SHORT[n], w)}") for i, n in enumerate(names) for w in widths]
+    found = find_licences(docs(rows), known_licences(spark)).where("unit = 'text'").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == sorted((i * 1000 + w, n) for i, n in enumerate(names) for w in widths)
+
+
 def test_every_notice_of_the_documents(spark, sf_mid):
     found = licence_matches(spark, sf_mid)
     plan = found._jdf.queryExecution().toString()

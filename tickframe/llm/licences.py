@@ -18,7 +18,13 @@ from tickframe.llm.shared import documents
 
 #: Spellings that count as equal, and the one they become.
 SPELLINGS = {"licence": "license", "organisation": "organization", "http ": "https ", " v2": " version 2", " v3": " version 3"}
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+#: A line that claims a copyright: with a sign, a year, a placeholder or nothing but a name.
+#: Lines of a wrapped licence may begin with the word as well, and stay.
+NAME = r"(?:(?:and|the|of|de|van|von)\s+|\p{Lu}[\p{Ll}.]\S*\s*)+$"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:(?i:copyright)[ \t,:]*(?:(?i:\(c\)|by\b)|©|\d{4}|[<\[{]|" + NAME + r")"
+                  r"|©|(?i:\(c\))[ \t]*\d{4}|(?i:all rights reserved)[^\p{L}\n]*$)[^\n]*$")
+#: Known licences that every task may hold.
+MOST_BROADCAST = 100_000
 
 
 def canonical(text: Column) -> Column:
@@ -53,6 +59,8 @@ def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     units = F.concat(whole, F.coalesce(pieces("paragraph", r"\r?\n[ \t]*\r?\n\s*"), none), F.coalesce(pieces("line", r"\r?\n"), none))
     rows = docs.where("text is not null").select("doc_id", F.explode(units).alias("unit")).select("doc_id", "unit.*")
     forms = rows.select("doc_id", "unit", "place", digest(canonical(F.col("piece"))).alias("digest"))
+    if licences.count() <= MOST_BROADCAST:
+        known = F.broadcast(known)
     return forms.join(known, "digest").select("doc_id", "unit", "place", "licence")
 
 
