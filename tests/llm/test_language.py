@@ -4,7 +4,7 @@ import itertools
 
 import numpy as np
 
-from tickframe.llm.language import SWITCH, LanguageModel, detect, document_languages, fit
+from tickframe.llm.language import SWITCH, LanguageModel, detect, document_languages, fit, words_of
 from tickframe.llm.shared import documents
 
 
@@ -40,3 +40,17 @@ def test_viterbi_against_all_paths():
         value = lambda path: sum(scores[n, p] for n, p in zip(own, path, strict=True)) - SWITCH * sum(a != b for a, b in itertools.pairwise(path))
         if size:
             assert np.isclose(value(labels[end - size:end]), max(map(value, itertools.product(range(3), repeat=size))), atol=1e-3)
+
+
+def test_signs_are_no_letters():
+    assert words_of("½ ① 12 x² _ ٣") == ["x"]
+    assert words_of("Größe, straße naïve") == ["größe", "straße", "naïve"]
+
+
+def test_more_languages_than_a_byte_holds():
+    """Each made-up language has one word of its own."""
+    n = 300
+    scores = np.full((n, n), -50, np.float32)
+    np.fill_diagonal(scores, 0)
+    model = LanguageModel([str(i) for i in range(n)], {}, np.zeros((1, n), np.float32), {})
+    assert model.label(scores, np.repeat(np.arange(n), 3), np.full(n, 3)).tolist() == np.repeat(np.arange(n), 3).tolist()

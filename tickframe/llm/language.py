@@ -9,6 +9,7 @@ label over single odd words but not over a sentence in another language.
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -30,7 +31,9 @@ SWITCH = 12.0
 RARE, FOREIGN = -14.0, -60.0
 #: Cells of the Viterbi table worked on at a time.
 BLOCK_CELLS = 1_000_000
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters. The class of word characters also has digits and signs like ½ and ①.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W_{NUMBERS}]+")
 
 #: First code point of Unicode ranges and the script there.
 SCRIPTS = [
@@ -77,7 +80,7 @@ class LanguageModel:
 
     def label(self, scores: np.ndarray, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Language number of every word by Viterbi; ``numbers`` has the score rows of the texts' words in turn."""
-        starts, labels = np.r_[0, np.cumsum(sizes)], np.zeros(len(numbers), np.int8)
+        starts, labels = np.r_[0, np.cumsum(sizes)], np.zeros(len(numbers), np.int16)
         padded = np.vstack([scores, np.zeros((1, scores.shape[1]), np.float32)])
         order, at = np.argsort(-sizes, kind="stable"), 0
         while at < len(order) and sizes[order[at]]:
@@ -89,14 +92,14 @@ class LanguageModel:
             cells = np.full(inside.shape, len(scores))
             places = (starts[texts] + steps)[inside]
             cells[inside] = numbers[places]
-            best, origin = padded[cells[0]], np.zeros((longest, len(texts), scores.shape[1]), np.int8)
-            stay = np.arange(scores.shape[1], dtype=np.int8)
+            best, origin = padded[cells[0]], np.zeros((longest, len(texts), scores.shape[1]), np.int16)
+            stay = np.arange(scores.shape[1], dtype=np.int16)
             for t in range(1, longest):
                 top = best.argmax(1)
                 switched = np.take_along_axis(best, top[:, None], 1) - SWITCH
                 origin[t] = np.where(best >= switched, stay, top[:, None])
                 best = np.maximum(best, switched) + padded[cells[t]]
-            path, now, each = np.zeros(inside.shape, np.int8), best.argmax(1), np.arange(len(texts))
+            path, now, each = np.zeros(inside.shape, np.int16), best.argmax(1), np.arange(len(texts))
             for t in range(longest - 1, -1, -1):
                 path[t] = now
                 now = origin[t, each, now]
