@@ -1,10 +1,12 @@
 """Token ids and counts against the tokenizers library."""
 
+import math
 import os
 import random
 
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tickframe.llm import token_counts as unigram
 from tickframe.llm.bpe import bpe_round_trip, decode, encode_documents, read_vocabulary
 from tickframe.llm.token_counts import count_tokens, read_pieces, token_counts
 
@@ -42,3 +44,17 @@ def test_queries_cover_every_document(spark, docs, sf_small):
     rows = bpe_round_trip(spark, sf_small).collect()
     assert len(rows) == n == token_counts(spark, sf_small).count()
     assert count_tokens(docs([])).collect() == encode_documents(docs([])).collect() == []
+
+
+def test_probabilities_of_a_unigram_model_count(monkeypatch):
+    class Model:  # made up: a file's scores are its own unless they only rank its pieces
+        scores = [0.0, -1.5, -2.25]
+        get_piece_size = lambda self: 3
+        id_to_piece = lambda self, i: "abc"[i]
+        get_score = lambda self, i: self.scores[i]
+
+    monkeypatch.setattr(unigram.sentencepiece, "SentencePieceProcessor", lambda model_file: Model())
+    assert read_pieces("own") == (("a", 0.0), ("b", -1.5), ("c", -2.25))
+    Model.scores = [0.0, -1.0, -2.0]
+    ranked = [math.exp(s) for _, s in read_pieces("own")]
+    assert math.isclose(sum(ranked), 1) and ranked == sorted(ranked, reverse=True)

@@ -29,11 +29,15 @@ CACHED_WORDS = 800_000
 def read_pieces(path: str | None = None) -> tuple[tuple[str, float], ...]:
     """Pieces of a sentencepiece file and their log-probabilities.
 
-    The default is ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``. Its pieces are in
-    order of frequency but carry no probabilities, so they get those of Zipf's law.
+    A unigram model has them. The scores of a BPE model, like the default
+    ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``, are whole numbers that only rank its
+    pieces by frequency, so these get the probabilities of Zipf's law.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    scores = [model.get_score(i) for i in range(len(pieces))]
+    if not all(float(score).is_integer() for score in scores):
+        return tuple(zip(pieces, scores, strict=True))
     total = math.log(sum(1 / (i + 2.7) for i in range(len(pieces))))
     return tuple((p, -math.log(i + 2.7) - total) for i, p in enumerate(pieces))
 
