@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ from tickframe.llm.graph import components
 from tickframe.llm.shared import documents, keep, text_list
 
 SEED = 42
-#: Fingerprints that one slot's task holds at most, about.
-SLOT_ROWS = 4_000_000
+#: Variants that one slot's task expands at most, about.
+SLOT_VARIANTS = 20_000_000
 LEAST_SLOTS = 64
 #: Shingles hashed at a time, and variants sorted at a time.
 BLOCK_SHINGLES = 100_000
@@ -93,7 +94,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     radius, n = max_bits // 2, prints.count()
     slots = LEAST_SLOTS
-    while n * len(masks_by_slot(slots, radius)[1]) > SLOT_ROWS * slots:
+    each = sum(comb(64, bits) for bits in range(radius + 1))
+    while n * each > SLOT_VARIANTS * slots:
         slots *= 2
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
