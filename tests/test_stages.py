@@ -266,3 +266,16 @@ def test_dataset_of_an_extended_table(spark):
     assert plain.count() > 0 and cut.exceptAll(plain).isEmpty() and plain.exceptAll(cut).isEmpty()
     with pytest.raises(ValueError):
         ds.build_dataset(labeled.drop("date"))
+
+
+def test_violations_are_counted_while_writing(spark, tmp_path):
+    rows = spark.createDataFrame([(1.0, 0.1), (2.0, float("nan")), (-1.0, 0.5)], "close double, target_log_return_1d double")
+
+    def write(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    with pytest.raises(reports.InvariantError, match="label_not_finite.*1.*label_out_of_range.*1.*close_not_positive.*1"):
+        reports.write_checked(lambda df: write(df, "all"), rows, reports.labeled_rules())
+    good = reports.write_checked(lambda df: write(df, "good"), rows.where("close = 1.0"), reports.labeled_rules())
+    assert good.count() == 1

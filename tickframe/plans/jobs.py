@@ -201,10 +201,8 @@ class PanelStages:
         return self.ws.write(features_of(bars, long=long_series(bars)), "features")
 
     def labeled(self, features: DataFrame | None = None) -> DataFrame:
-        labeled = self.ws.write(labels_of(features if features is not None else self.features()),
-                                "labeled")
-        reports.assert_no_violations(reports.invariant_violations(labeled))
-        return labeled
+        rows = labels_of(features if features is not None else self.features())
+        return reports.write_checked(lambda df: self.ws.write(df, "labeled"), rows, reports.labeled_rules())
 
     def sample_index(self) -> DataFrame:
         """The samples without their windows."""
@@ -217,11 +215,8 @@ class PanelStages:
 
     def samples(self, labeled: DataFrame | None = None) -> DataFrame:
         labeled = labeled if labeled is not None else self.labeled()
-        samples = self.ws.write(ds.build_dataset(labeled), "samples", ["split"])
-        checks = reports.sample_violations(samples).select("x_not_finite", "y_not_finite").first()
-        if checks["x_not_finite"] or checks["y_not_finite"]:
-            raise reports.InvariantError(f"samples hold non-finite values: {checks.asDict()}")
-        return samples
+        finite = reports.sample_rules()[:2]
+        return reports.write_checked(lambda df: self.ws.write(df, "samples", ["split"]), ds.build_dataset(labeled), finite)
 
 
 def build_features(spark, tables_dir):
@@ -513,7 +508,7 @@ def run_data_stages(spark, tables_dir):
     labeled = ws.write_once(labeled_table, "labeled")
     reports.assert_no_violations(reports.invariant_violations(labeled))
     samples = ws.write_once(lambda: ds.build_dataset(labeled), "samples", ["split"])
-    checks = reports.sample_violations(samples).first()
+    checks = samples.agg(*reports.sample_rules()).first()
     if any(checks[c] for c in checks.asDict()):
         raise reports.InvariantError(f"sample checks failed: {checks.asDict()}")
     parts = []

@@ -9,7 +9,9 @@ per-ticker outcome report are aggregations of that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickframe.constants import FEATURE_COLUMNS, KEY, LABEL_CLIP, LOOKBACK, SPLITS, TARGET, TIME
@@ -113,27 +115,26 @@ RULES = ["label_not_finite", "label_out_of_range", "close_not_positive", "x_not_
          "y_not_finite", "x_bad_shape", "split_unknown"]
 
 
-def labeled_violations(labeled: DataFrame, clip_at: float = LABEL_CLIP) -> DataFrame:
-    """One row of counts: label_not_finite, label_out_of_range, close_not_positive."""
+def labeled_rules(clip_at: float = LABEL_CLIP) -> list[Column]:
+    """Counts over labeled rows: label_not_finite, label_out_of_range, close_not_positive."""
     y = F.col(TARGET)
     bound = F.lit(clip_at).cast("float")
-    return labeled.agg(
+    return [
         F.count_if(~is_finite(y)).alias("label_not_finite"),
         F.count_if(is_finite(y) & (F.abs(y) > bound)).alias("label_out_of_range"),
-        F.count_if(~F.coalesce(F.col("close") > 0, F.lit(False))).alias("close_not_positive"))
+        F.count_if(~F.coalesce(F.col("close") > 0, F.lit(False))).alias("close_not_positive")]
 
 
-def sample_violations(samples: DataFrame, lookback: int = LOOKBACK,
-                      width: int = len(FEATURE_COLUMNS)) -> DataFrame:
-    """One row of counts: x_not_finite, y_not_finite, x_bad_shape, split_unknown."""
+def sample_rules(lookback: int = LOOKBACK, width: int = len(FEATURE_COLUMNS)) -> list[Column]:
+    """Counts over samples: x_not_finite, y_not_finite, x_bad_shape, split_unknown."""
     x = F.col("x")
     shape_ok = (F.size(x) == lookback) & F.forall(x, lambda r: F.size(r) == width)
-    return samples.agg(
+    return [
         F.count_if(~F.coalesce(F.forall(x, lambda r: F.forall(r, lambda v: is_finite(v))),
                                F.lit(False))).alias("x_not_finite"),
         F.count_if(~is_finite("y")).alias("y_not_finite"),
         F.count_if(~F.coalesce(shape_ok, F.lit(False))).alias("x_bad_shape"),
-        F.count_if(~F.coalesce(F.col("split").isin(*SPLITS), F.lit(False))).alias("split_unknown"))
+        F.count_if(~F.coalesce(F.col("split").isin(*SPLITS), F.lit(False))).alias("split_unknown")]
 
 
 def _as_rule_rows(wide: DataFrame, rules: list[str]) -> DataFrame:
@@ -144,16 +145,29 @@ def _as_rule_rows(wide: DataFrame, rules: list[str]) -> DataFrame:
 
 def invariant_violations(labeled: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """One row per rule with its violation count (labeled rules only without samples)."""
-    lab = _as_rule_rows(labeled_violations(labeled), RULES[:3])
+    lab = _as_rule_rows(labeled.agg(*labeled_rules()), RULES[:3])
     if samples is None:
         return lab
-    return lab.unionByName(_as_rule_rows(sample_violations(samples), RULES[3:]))
+    return lab.unionByName(_as_rule_rows(samples.agg(*sample_rules()), RULES[3:]))
 
 
 class InvariantError(RuntimeError):
     pass
 
 
+def write_checked(write: Callable[[DataFrame], DataFrame], df: DataFrame, rules: list[Column]) -> DataFrame:
+    """What ``write`` returns for ``df``; raises if a rule counted violations while it wrote.
+
+    The counts come with the write itself, so nothing is read again to check it.
+    """
+    seen = Observation("violations")
+    written = write(df.observe(seen, *rules))
+    bad = {rule: n for rule, n in seen.get.items() if n}
+    if bad:
+        raise InvariantError(f"stage invariants violated: {bad}")
+    return written
+
+
 def assert_no_violations(violations: DataFrame) -> None:
     """Raises when any rule has a non-zero count (a seven-row check table)."""
     bad = [(r["rule"], r["violations"]) for r in violations.collect() if r["violations"]]
