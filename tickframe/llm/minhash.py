@@ -67,16 +67,16 @@ def sketches(text: str | Column, shingle: int) -> Column:
     return sketch(text)
 
 
-def full_sets(text: str | Column, shingle: int) -> Column:
-    """``set`` and all ``hashes`` of a text column."""
+def full_sets(texts: DataFrame, shingle: int) -> DataFrame:
+    """``set`` and all ``hashes`` of every row of ``texts`` (column ``text``)."""
 
-    @arrow_udf("struct<set:binary,hashes:array<long>>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t, shingle) for t in text_list(texts)]
-        values = pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
-        return pa.StructArray.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), list_array(np.array([len(s) for s in sets], np.int64), values)], ["set", "hashes"])
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t, shingle) for t in text_list(batch.column("text"))]
+            values = pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
+            yield pa.record_batch({"set": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), "hashes": list_array(np.array([len(s) for s in sets], np.int64), values)})
 
-    return hashes(text)
+    return texts.select("text").mapInArrow(hashes, "set binary, hashes array<long>")
 
 
 def least_shared(drawn: int, percent: int) -> int:
@@ -210,8 +210,7 @@ def near_links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) ->
     likely = keep(candidate_classes(sets, percent).join(sets.select("set", "n", "least_id"), "set"), "candidates")
     sizes = keep(likely.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_VALUES)).alias("parts")), "candidate-sizes")
     texts = docs.select("doc_id", "text").join(likely.select("least_id").distinct(), F.col("doc_id").eqNullSafe(F.col("least_id")), "left_semi")
-    full = texts.select(full_sets("text", shingle).alias("full")).select("full.*")
-    members = full.join(likely.select("set", "root"), "set").join(sizes, "root")
+    members = full_sets(texts, shingle).join(likely.select("set", "root"), "set").join(sizes, "root")
     return links_in(members, "root", F.col("parts"), is_alike, percent)
 
 
