@@ -9,7 +9,6 @@ label over single odd words but not over a sentence in another language.
 from __future__ import annotations
 
 import re
-import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -31,9 +30,8 @@ SWITCH = 12.0
 RARE, FOREIGN = -14.0, -60.0
 #: Cells of the Viterbi table worked on at a time.
 BLOCK_CELLS = 1_000_000
-#: Runs of letters. The class of word characters also has digits and signs like ½ and ①.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W_{NUMBERS}]+")
+#: Runs of letters, but for signs like ½ and ① that count as word characters too.
+LETTERS = re.compile(r"[^\W\d_]+")
 
 #: First code point of Unicode ranges and the script there.
 SCRIPTS = [
@@ -55,7 +53,10 @@ def triples(word: str) -> list[str]:
 
 
 def words_of(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    words = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 @dataclass
