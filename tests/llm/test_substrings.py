@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tickframe.llm.substrings import cuts, repeated_passages
+from tickframe.llm.substrings import LEAST_PASSAGE, cuts, repeated_passages
 
 
 def prose(rng, n):
@@ -27,7 +27,28 @@ def test_planted_passages(docs):
     for r in found:
         assert r.first_doc_id == 100 + r.doc_id % 5
         part = texts[r.doc_id].encode()[r.start:r.start + r.size]
-        assert part.decode() in texts[r.first_doc_id] and r.size > 0.4 * len(passages[r.doc_id % 5])
+        passage = passages[r.doc_id % 5]
+        # Letters beside the passage may agree by chance.
+        assert passage in part.decode() and r.size < len(passage.encode()) + 10
+
+
+def test_no_passage_of_the_least_length_is_lost(docs):
+    """600 made-up passages, each in two documents, against the places where they were put."""
+    rng, rows, planted = random.Random(4), [], {}
+    for i in range(600):
+        passage = prose(rng, 60)
+        while len(passage.encode()) > LEAST_PASSAGE:
+            passage = passage[:-1]
+        passage = passage.ljust(LEAST_PASSAGE - len(passage.encode()) + len(passage), "z")
+        for doc_id in (i, 1000 + i):
+            before = prose(rng, rng.randint(0, 60))
+            rows.append((doc_id, before + passage + prose(rng, rng.randint(0, 60))))
+        planted[doc_id] = len(before.encode())
+    found = {r.doc_id: r for r in repeated_passages(docs(rows)).collect()}
+    assert found.keys() == planted.keys()
+    for doc_id, start in planted.items():
+        r = found[doc_id]
+        assert r.start <= start and r.start + r.size >= start + LEAST_PASSAGE and r.size < LEAST_PASSAGE + 20
 
 
 def test_copies_and_repeats_within_a_text(docs):
