@@ -3,7 +3,7 @@
 import random
 
 from tickframe.llm import contamination
-from tickframe.llm.contamination import common_length, drop_contaminated, find_items
+from tickframe.llm.contamination import LEAST_ALONE, LEAST_ANSWER, LEAST_WITH_ANSWER, common_length, drop_contaminated, find_items, item_blocks, words_of
 
 RNG = random.Random(5)
 WORDS = ["".join(RNG.choices("abcdefghijklmnop", k=RNG.randint(3, 8))) for _ in range(3000)]
@@ -72,3 +72,26 @@ def test_common_length():
     item, words = [1, 2, 3, 2, 5], [2, 9, 3, 3, 2, 1, 5, 5]
     mask = {w: sum(1 << i for i, x in enumerate(item) if x == w) for w in item}
     assert common_length(mask, len(item), words) == 4
+
+
+def test_paraphrases_are_found_like_by_the_sequence_check(spark, docs):
+    """Made-up items with up to 30 % of their content words replaced, against a check of every document."""
+    rng = random.Random(8)
+    items = [prose(rng.randint(20, 60), rng) for _ in range(200)]
+    rows = []
+    for i in range(400):
+        copy = [rng.choice(WORDS) if w not in COMMON and rng.random() < (0.2, 0.3)[i % 2] else w for w in items[i // 2]]
+        text = prose(rng.randint(0, 300), rng)
+        at = rng.randint(0, len(text))
+        text[at:at] = copy
+        rows.append((i, " ".join(text)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_items(docs(rows), benchmark).collect()}
+    block = next(item_blocks(benchmark))
+    want = set()
+    for doc_id, text in rows:
+        item = block.ids.index(doc_id // 2)
+        share, answer = block.check(item, [block.words.get(w, 0) for w in words_of(text)])
+        if share >= LEAST_ALONE or share >= LEAST_WITH_ANSWER and answer >= LEAST_ANSWER:
+            want.add((doc_id, doc_id // 2))
+    assert len(want) > 300 and len(want & found) >= 0.95 * len(want)

@@ -29,8 +29,8 @@ from tickframe.llm.shared import documents, free_name, keep, list_array, partiti
 RANK = 256
 #: Words of half a passage; passages overlap by half.
 HALF = 32
-#: A part's vector has its rarest words: so many at most, and so much of their squared weight.
-ITEM_TERMS, ITEM_ENERGY = 12, 0.9
+#: A part's vector has its rarest words, up to so much of their squared weight: all but the likes of "the".
+ITEM_ENERGY = 0.98
 LEAST_COSINE = 0.35
 #: Share of a part's weight that a candidate passage must have in the part's direction.
 LEAST_WEIGHT = 0.4
@@ -196,7 +196,7 @@ def fit(numbers: DataFrame, items: Items) -> Items:
     weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
     used = np.zeros(width, bool)
     for text in items.part_words():
-        terms = np.array(sorted(set(text), key=lambda w: -weight[w])[:ITEM_TERMS])
+        terms = np.array(sorted(set(text), key=lambda w: -weight[w]))
         energy = np.cumsum(weight[terms] ** 2)
         used[terms[:np.searchsorted(energy, ITEM_ENERGY * energy[-1]) + 1]] = True
     weight = np.where(used, weight, 0).astype(np.float32)
