@@ -38,7 +38,7 @@ LEAST_WEIGHT = 0.4
 LEAST_ALONE, LEAST_WITH_ANSWER, LEAST_ANSWER = 0.75, 0.6, 0.6
 ANSWER_WORDS = 8
 BLOCK_PARTS = 250
-SKETCH_TOKENS = 50_000
+SKETCH_TOKENS = 10_000
 
 #: ASCII letters in lower case; digits and bytes over 127 stay; all else cuts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b > 127 else 32 for b in range(256))
