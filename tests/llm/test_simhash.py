@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import xxhash
 
-from tickframe.llm.simhash import near_duplicates, near_links, text_fingerprint
+from tickframe.llm import simhash
+from tickframe.llm.simhash import links_in_slot, masks_by_slot, near_duplicates, near_links, text_fingerprint
 
 
 def plain_fingerprint(text, k=4):
@@ -79,3 +82,37 @@ def test_empty_table_and_repeated_rows(docs):
     assert near_duplicates(docs([])).collect() == []
     rows = near_duplicates(docs([(2, "a b c d e"), (2, "a b c d e"), (None, "a b c d e"), (1, None), (5, "")])).collect()
     assert sorted((str(r.doc_id), r.component_id) for r in rows) == [("1", 1), ("2", 2), ("2", 2), ("5", 1), ("None", 2)]
+
+
+def test_fingerprints_travel_to_few_slots():
+    """The variants of a fingerprint lie in few slots, however many slots there are."""
+    for slots in (64, 4096, 2**16):
+        _, masks = masks_by_slot(slots, 2)
+        assert sum(map(len, masks.values())) == 1 + 64 + 64 * 63 // 2
+        assert len(masks) <= 137
+
+
+def test_links_of_crowded_slots(monkeypatch):
+    """Slots expanded in many blocks give all links, and take no more memory for more fingerprints."""
+    monkeypatch.setattr(simhash, "BLOCK_VARIANTS", 2000)
+    rng = np.random.default_rng(5)
+    prints = np.unique(rng.integers(0, 2**64, 40, dtype=np.uint64)[:, None] ^ (np.uint64(1) << rng.integers(0, 64, (40, 12), dtype=np.uint64)))
+    links = np.concatenate([links_in_slot(prints, slot, 64, 4) for slot in range(64)])
+    assert (np.bitwise_count(links[:, 0] ^ links[:, 1]) <= 4).all()
+    parent = {int(p): int(p) for p in prints}
+    for a, b in links.tolist():
+        old, new = parent[a], parent[b]
+        parent = {p: new if root == old else root for p, root in parent.items()}
+    least = {root: min(p for p in parent if parent[p] == root) for root in set(parent.values())}
+    assert [least[parent[p]] for p in prints.tolist()] == plain_components(prints.tolist(), prints.tolist())
+
+
+def test_memory_of_a_slot_is_bounded():
+    peaks = []
+    for n in (200_000, 800_000):
+        prints = np.random.default_rng(6).integers(0, 2**64, n, dtype=np.uint64)
+        tracemalloc.start()
+        links_in_slot(prints, 0, 64, 4)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0] < 400e6

@@ -29,10 +29,10 @@ from tickframe.llm.graph import components
 from tickframe.llm.shared import documents, keep, text_list
 
 SEED = 42
-#: Variants that one slot's task expands at most, about.
-SLOT_VARIANTS = 20_000_000
+#: Variants in a slot, at most on average.
+SLOT_VARIANTS = 2_000_000
 LEAST_SLOTS = 64
-#: Shingles hashed at a time, and variants sorted at a time.
+#: Shingles hashed at a time, and variants expanded at a time, about.
 BLOCK_SHINGLES = 100_000
 BLOCK_VARIANTS = 4_000_000
 
@@ -66,10 +66,16 @@ def fingerprint(text: str | Column, shingle: int) -> Column:
     return bits(text)
 
 
-@functools.lru_cache(4)
-def masks_by_slot(slots: int, radius: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """Slot code of each bit, and the masks of up to ``radius`` bits by their slot."""
-    codes = np.random.default_rng(SEED).integers(0, slots, 64, np.int64)
+@functools.lru_cache(8)
+def masks_by_slot(slots: int, radius: int, blocks: int = 1) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Slot code of each bit, and the masks of up to ``radius`` bits by their slot.
+
+    ``slots`` and ``blocks`` are powers of two. Each bit flips one digit of the slot's number,
+    so a fingerprint's variants lie in few slots: with n digits, in 1 + n + n (n - 1) / 2 of
+    them for two bits. With ``blocks``, higher digits cut each slot into that many blocks.
+    """
+    digits, more = slots.bit_length() - 1, blocks.bit_length() - 1
+    codes = np.array([1 << bit % digits | (1 << digits + bit * 29 % 64 % more if more else 0) for bit in range(64)], np.int64)
     found: dict[int, list[int]] = {}
     for n in range(radius + 1):
         for bits in combinations(range(64), n):
@@ -85,6 +91,45 @@ def slot_of(prints: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return out
 
 
+def variants_in(slot: int, prints: np.ndarray, own: np.ndarray, masks: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The variants that lie in ``slot``, and whose they are; ``prints`` are in the order of their slots ``own``."""
+    wanted = np.array([slot ^ s for s in masks], np.int64)
+    starts, ends = np.searchsorted(own, wanted), np.searchsorted(own, wanted, "right")
+    parts = [(prints[a:b], m) for a, b, m in zip(starts, ends, masks.values(), strict=True) if b > a]
+    if not parts:
+        return np.array([], np.uint64), np.array([], np.uint64)
+    return np.concatenate([(p[:, None] ^ m).ravel() for p, m in parts]), np.concatenate([np.repeat(p, len(m)) for p, m in parts])
+
+
+def links_in_slot(prints: np.ndarray, slot: int, slots: int, max_bits: int) -> np.ndarray:
+    """Links (rows of two) of the fingerprints that share a variant in ``slot``.
+
+    Variants are expanded block by block, so memory doesn't grow with their number.
+    """
+    codes, masks = masks_by_slot(slots, max_bits // 2)
+    there, counts = np.unique(slot_of(prints, codes) ^ slot, return_counts=True)
+    total = sum(n * len(masks.get(s, ())) for s, n in zip(there.tolist(), counts.tolist(), strict=True))
+    blocks = 1
+    while total > BLOCK_VARIANTS * blocks:
+        blocks *= 2
+    codes, masks = masks_by_slot(slots, max_bits // 2, blocks)
+    own = slot_of(prints, codes)
+    order = np.argsort(own)
+    prints, own = prints[order], own[order]
+    links = [np.zeros((0, 2), np.uint64)]
+    for block in range(blocks):
+        v, o = variants_in(slot + slots * block, prints, own, masks)
+        by = np.argsort(v)
+        v, o = v[by], o[by]
+        same = np.r_[False, v[1:] == v[:-1]]
+        if same.any():
+            begins = np.flatnonzero(~same)
+            least = np.repeat(np.minimum.reduceat(o, begins), np.diff(np.r_[begins, len(v)]))
+            linked = o != least
+            links.append(np.unique(np.stack([o[linked], least[linked]], 1), axis=0))
+    return np.concatenate(links)
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct fingerprints (column ``fp``) within ``max_bits`` bits.
 
@@ -107,36 +152,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
                 yield pa.record_batch({"slot": pa.array(own ^ slot), "fp": pa.array(values)})
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        codes, masks = masks_by_slot(slots, radius)
-        prints = rows["fp"].to_numpy().view(np.uint64)
-        needed = slot_of(prints, codes) ^ int(key[0])
-        order = np.argsort(needed, kind="stable")
-        prints, needed = prints[order], needed[order]
-        starts = np.flatnonzero(np.r_[True, needed[1:] != needed[:-1]]) if len(needed) else np.array([], int)
-        variants, owners = [], []
-        for start, end in zip(starts, [*starts[1:], len(needed)], strict=True):
-            own = masks[int(needed[start])]
-            variants.append((prints[start:end, None] ^ own).ravel())
-            owners.append(np.repeat(np.arange(start, end, dtype=np.int32), len(own)))
-        variants, owners = np.concatenate(variants), np.concatenate(owners)
-        links = []
-        # Variants are taken in blocks of their own range, so equal ones stay together.
-        blocks = 1 << max(0, int(np.ceil(np.log2(max(1, len(variants) / BLOCK_VARIANTS)))))
-        where = (variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40) if blocks > 1 else None
-        for block in range(blocks):
-            here = np.flatnonzero(where % np.uint64(blocks) == block) if blocks > 1 else slice(None)
-            v, o = variants[here], prints[owners[here]]
-            by = np.argsort(v)
-            v, o = v[by], o[by]
-            same = np.r_[False, v[1:] == v[:-1]]
-            if same.any():
-                begins = np.flatnonzero(~same)
-                least = np.repeat(np.minimum.reduceat(o, begins), np.diff(np.r_[begins, len(v)]))
-                linked = (o != least)
-                links.append(np.unique(np.stack([o[linked], least[linked]], 1), axis=0))
-        found = np.concatenate(links) if links else np.zeros((0, 2), np.uint64)
-        found = found[np.bitwise_count(found[:, 0] ^ found[:, 1]) <= max_bits]
-        return pd.DataFrame({"a": found[:, 0].view(np.int64) if len(found) else np.array([], np.int64), "b": np.ascontiguousarray(found[:, 1]).view(np.int64) if len(found) else np.array([], np.int64)})
+        found = links_in_slot(rows["fp"].to_numpy().view(np.uint64), int(key[0]), slots, max_bits).view(np.int64)
+        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
     dealt = prints.select("fp").mapInArrow(deal, "slot long, fp long")
     return dealt.groupBy("slot").applyInPandas(meet, "a long, b long").distinct()
