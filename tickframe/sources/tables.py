@@ -15,6 +15,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +30,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Partition values that a task writes side by side; if it meets more, it sorts the rest.
+OPEN_FILES = 4
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes keep a file open for each value instead of sorting all rows by it first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrites a Snappy Parquet table."""
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with unsorted_partitions(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
 
 
 def work_root(spark: SparkSession) -> str:
