@@ -4,7 +4,9 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from tickframe.operators import ranking
 from tickframe.operators.ranking import rank_features
 
 
@@ -28,3 +30,10 @@ def test_increasing_function_changes_nothing(spark):
     df = spark.range(60).selectExpr("date_add(date'2020-01-01', cast(id % 6 as int)) date", "cast(id * 7 % 31 as double) a", "cast(id * 11 % 17 as double) y")
     a = rank_features(df, ["a"], "y").collect()
     assert a == rank_features(df.withColumn("a", df.a * df.a * df.a + 3), ["a"], "y").collect()
+
+
+def test_more_values_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_VALUES", 10)
+    df = spark.range(200).selectExpr("date_add(date'2020-01-01', cast(id % 40 as int)) date", "cast(id * 7 % 31 as double) a", "cast(id * 11 % 17 as double) y")
+    daily = ranking.daily_rank_correlation(df, ["a"], "y")
+    assert daily.select(F.spark_partition_id()).distinct().count() > 8

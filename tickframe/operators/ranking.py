@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tickframe.constants import TIME
 
+#: Values that a task ranks, about.
+TASK_VALUES = 500_000
+
 
 def mean_rank(value: str, within: list[str]) -> Column:
     """Rank of ``value`` among the rows that share ``within``; equal values share the mean of their ranks."""
@@ -18,13 +21,16 @@ def mean_rank(value: str, within: list[str]) -> Column:
 def daily_rank_correlation(rows: DataFrame, features: list[str], target: str, time: str = TIME) -> DataFrame:
     """``feature``, date and ``ic``: Spearman correlation of feature and target over a date's rows.
 
-    ``ic`` is null where the feature or the target has one value only. Every
-    window and the last grouping are within a date, so rows are shuffled once.
+    ``ic`` is null where the feature or the target has one value only. ``rows`` is
+    counted first: the more values there are, the more tasks rank them, so that the
+    sorts of one task stay small.
     """
+    tasks = rows.count() * len(features) // TASK_VALUES + 1
     # Adding zero turns -0.0 into 0.0, which it equals.
     value = lambda c: (F.col(c).cast("double") + F.lit(0.0)).alias(c)
     ranked = rows.select(time, *map(value, features), value(target)).withColumn("_y", mean_rank(target, [time]))
-    long = ranked.unpivot([time, "_y"], features, "feature", "_value").withColumn("_x", mean_rank("_value", [time, "feature"]))
+    long = ranked.unpivot([time, "_y"], features, "feature", "_value").repartition(tasks, time, "feature")
+    long = long.withColumn("_x", mean_rank("_value", [time, "feature"]))
     sums = long.groupBy(time, "feature").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col("_x") * F.col("_y")).alias("_xy"),
         F.sum(F.col("_x") * F.col("_x")).alias("_xx"), F.sum(F.col("_y") * F.col("_y")).alias("_yy"))
