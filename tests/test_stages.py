@@ -14,6 +14,7 @@ from tickframe.plans import dataset as ds
 from tickframe.plans import jobs, reports
 from tickframe.plans.features import build_features
 from tickframe.plans.labels import build_labels
+from tickframe.plans.workspace import Workspace
 
 
 def clean_bars(spark, n, ticker="T", start=dt.date(2000, 1, 3)):
@@ -279,3 +280,16 @@ def test_violations_are_counted_while_writing(spark, tmp_path):
         reports.write_checked(lambda df: write(df, "all"), rows, reports.labeled_rules())
     good = reports.write_checked(lambda df: write(df, "good"), rows.where("close = 1.0"), reports.labeled_rules())
     assert good.count() == 1
+
+
+def test_only_tables_of_earlier_runs_are_read_to_check_them(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1.0, 0.1), (-1.0, 0.1)], "close double, target_log_return_1d double")
+    ws = Workspace(spark, str(tmp_path), "checked_tables")
+    for _ in range(2):  # the second run finds the table that failed
+        with pytest.raises(reports.InvariantError, match="close_not_positive.*1"):
+            jobs.write_once_checked(ws, lambda: rows, "bad", reports.labeled_rules())
+    good = rows.where("close > 0")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "agg", lambda *_: pytest.fail("read the table it has just written"))
+        jobs.write_once_checked(ws, lambda: good, "good", reports.labeled_rules())
+    assert jobs.write_once_checked(ws, lambda: rows, "good", reports.labeled_rules()).count() == 1
