@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.constants import KEY, MIN_DATE, PRICE_VOLUME_COLUMNS, TIME
 from tickframe.functions.numeric import is_finite
+from tickframe.sources.tables import kept
 
 # Largest table of series names that is sent to every executor.
 BROADCAST_BYTES = 100_000_000
@@ -97,7 +98,7 @@ def keep_series(df: DataFrame, per_series_ok: Column, key: str = KEY) -> DataFra
     not land in one task. Use the window gates instead next to per-series windows, where
     the rows are already partitioned by series.
     """
-    good = df.groupBy(key).agg(per_series_ok.alias("_ok")).where("_ok").select(key).checkpoint()
+    good = kept(df.groupBy(key).agg(per_series_ok.alias("_ok")).where("_ok").select(key), "kept-series")
     size = good.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 16)).first()[0] or 0
     return df.join(F.broadcast(good) if size <= BROADCAST_BYTES else good, key, "left_semi")
 

@@ -1,10 +1,11 @@
 """Dataset stage: labeled rows to scaled 30-row lookback samples with splits.
 
-Plan: 60-row gate and non-finite ticker drop (one exchange on ticker) ->
-global robust-scaler fit (a barrier, so its input is written first) -> scale
-as a projection -> drop tickers with a non-finite scaled value -> number the
-samples on narrow rows with per-ticker offsets -> build the 30 x 30 arrays
-last, with a row-frame ``collect_list`` -> split by sample id.
+Plan: 60-row gate and non-finite ticker drop -> global robust-scaler fit (a
+barrier, so its input is written first) -> scale as a projection -> drop
+tickers with a non-finite scaled value -> number the samples with per-ticker
+offsets -> build the 30 x 30 arrays last, with a row-frame ``collect_list`` ->
+split by sample id. The gates join a list of tickers, so rows are shuffled
+once, for the arrays.
 
 The arrays multiply the data about 30-fold, so they are built in the final
 projection and never cached.
@@ -19,7 +20,7 @@ from tickframe.constants import (
     FEATURE_COLUMNS, KEY, LOOKBACK, MIN_DATASET_ROWS, SPLITS, TARGET, TIME,
     TRAIN_SHARE, VAL_SHARE,
 )
-from tickframe.operators.gates import all_finite, drop_non_finite_series, keep_min_rows
+from tickframe.operators.gates import all_finite, drop_non_finite_series_joined, keep_series
 from tickframe.operators.positions import bucket_offsets
 from tickframe.operators.scaler import (
     apply_robust_scaler, fit_robust_scaler, fit_robust_scaler_approx,
@@ -34,8 +35,7 @@ SAMPLE_COLUMNS = ["sample_id", KEY, TIME, "x", "y", "split"]
 def scaler_input(labeled: DataFrame, min_rows: int = MIN_DATASET_ROWS,
                  cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Labeled rows of tickers with enough rows and only finite features and labels."""
-    df = keep_min_rows(labeled, min_rows)
-    return drop_non_finite_series(df, cols + [TARGET])
+    return keep_series(labeled, (F.count(F.lit(1)) >= min_rows) & F.bool_and(all_finite(cols + [TARGET])))
 
 
 def fit_scaler(rows: DataFrame, approximate: bool = False,
@@ -46,7 +46,7 @@ def fit_scaler(rows: DataFrame, approximate: bool = False,
 def scale_labeled(rows: DataFrame, stats: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Scaled features (float) with tickers holding a non-finite scaled value dropped."""
     scaled = apply_robust_scaler(rows, stats, cols)
-    return drop_non_finite_series(scaled, cols).select(*rows.columns)
+    return drop_non_finite_series_joined(scaled, cols).select(*rows.columns)
 
 
 def lookback_samples(scaled: DataFrame, lookback: int = LOOKBACK,

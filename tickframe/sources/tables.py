@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -46,9 +47,20 @@ def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def parquet_options(schema: StructType) -> dict[str, str]:
+    """Snappy, or for a table with windows of rows (arrays of arrays) zstd, its windows without a dictionary.
+
+    Neighbouring windows share all rows but one. As plain values these repeat byte for
+    byte, so each row is stored about once; numbers of dictionary entries don't.
+    """
+    windows = [f.name for f in schema if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, ArrayType)]
+    plain = {f"parquet.enable.dictionary#{name}.list.element.list.element": "false" for name in windows}
+    return {"compression": "zstd" if windows else "snappy"} | plain
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrites a Snappy Parquet table."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+    """Overwrites a Parquet table."""
+    writer = df.write.mode("overwrite").options(**parquet_options(df.schema))
     if partition_by:
         with unsorted_partitions(df.sparkSession):
             writer.partitionBy(*partition_by).parquet(path)
